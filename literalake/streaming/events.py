@@ -68,9 +68,19 @@ def is_blank(line: Column | str) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator so each is evaluated exactly once per row.
+
+    A plain projection would let the optimizer inline these (costly) expressions into
+    every filter pushed below it and into every column that references them; a
+    ``Generate`` node is a boundary that predicates referencing its output cannot cross.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))))
+
+
 def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
-    """Attach the parsed variant and key list of ``line`` (internal columns)."""
-    return df.withColumns({_V: F.try_parse_json(F.col(line)), _K: F.json_object_keys(F.col(line))})
+    """Attach the parsed variant and key list of ``line`` (internal columns), parsed once per line."""
+    return computed_once(df, {_V: F.try_parse_json(F.col(line)), _K: F.json_object_keys(F.col(line))})
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
@@ -138,7 +148,7 @@ def quarantine(lines: DataFrame, line: str = "line", received_at: str = "receive
     fields (``text_<field>``) and any ``keep`` columns. Rejected rows carry NULL fields.
     """
     parsed = with_parsed(lines.where(~is_blank(F.col(line))), line)
-    parsed = parsed.withColumn("reason", rejection_reason())
+    parsed = computed_once(parsed, {"reason": rejection_reason()})
     valid = F.col("reason").isNull()
 
     def typed(expr: Column, name: str) -> Column:
