@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import StreamingQueryException
 
 from literalake.streaming import events as E
 from literalake.streaming.monitors import LANDED_COLUMNS
@@ -144,12 +145,13 @@ def ingest_events(
     )
     try:
         query.awaitTermination(timeout_s)
+    except StreamingQueryException as exc:
+        if stats.errors:
+            raise InvalidBatchError(stats.errors[-1]) from exc
+        raise
     finally:
         if query.isActive:
             query.stop()
-    exc = query.exception()
-    if exc is not None:
-        raise InvalidBatchError(str(exc)) if stats.errors else RuntimeError(str(exc))
     return stats
 
 
