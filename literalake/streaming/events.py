@@ -50,16 +50,21 @@ WRONG_TYPE = "wrong_type"
 
 _V = "__event_variant"
 _K = "__event_keys"
+_TYPES = "__event_types"
+_OBJECT = "__event_is_object"
+_FIELDS = "__event_fields"
+# Every known key read as text: strings as they are, numbers as written, NULL for null.
+_TEXT_SCHEMA = ", ".join(f"{k} string" for k in EVENT_KEYS)
 
 
 def _json_type(key: str) -> Column:
-    """Variant type name of a key's value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID (null)...; NULL when absent."""
-    return F.schema_of_variant(F.variant_get(F.col(_V), f"$.{key}", "variant"))
+    """Type name of a top-level key's value (BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID for null, ...); NULL when absent."""
+    return F.col(_TYPES).getField(key)
 
 
 def value_text(key: str) -> Column:
     """A key's JSON value as text: strings as they are, numbers as written, NULL for null or absent."""
-    return F.variant_get(F.col(_V), f"$.{key}", "string")
+    return F.col(_FIELDS).getField(key)
 
 
 def is_blank(line: Column | str) -> Column:
@@ -79,17 +84,31 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
-    """Attach the parsed variant and key list of ``line`` (internal columns), parsed once per line."""
-    return computed_once(df, {_V: F.try_parse_json(F.col(line)), _K: F.json_object_keys(F.col(line))})
+    """Attach the parse of ``line`` (internal columns), each computed once per line.
+
+    A variant parse tells whether the line is a JSON object and gives the type of each
+    known key's value; ``json_object_keys`` lists the keys; one ``from_json`` with an
+    all-text schema reads the values as text.
+    """
+    parsed = computed_once(
+        df,
+        {
+            _V: F.try_parse_json(F.col(line)),
+            _K: F.json_object_keys(F.col(line)),
+            _FIELDS: F.from_json(F.col(line), _TEXT_SCHEMA),
+        },
+    )
+    types = F.struct(*[F.schema_of_variant(F.variant_get(F.col(_V), f"$.{k}", "variant")).alias(k) for k in EVENT_KEYS])
+    return computed_once(parsed, {_TYPES: types, _OBJECT: F.col(_V).isNotNull() & F.col(_K).isNotNull()}).drop(_V)
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
-    return df.drop(_V, _K)
+    return df.drop(_K, _TYPES, _FIELDS, _OBJECT)
 
 
 def malformed() -> Column:
     """Not a JSON object: unparsable, truncated, an array or a bare scalar."""
-    return F.col(_V).isNull() | F.col(_K).isNull()
+    return ~F.col(_OBJECT)
 
 
 def missing_keys(keys: Sequence[str] = EVENT_KEYS) -> Column:
@@ -118,7 +137,7 @@ def rejection_reason() -> Column:
 
     ts_text = value_text("event_ts")
     date_text = value_text("event_date")
-    ok = (_json_type("ano") == F.lit("BIGINT")) & F.variant_get(F.col(_V), "$.ano", "string").try_cast("int").isNotNull()
+    ok = (_json_type("ano") == F.lit("BIGINT")) & value_text("ano").try_cast("int").isNotNull()
     ok = ok & (_json_type("event_ts") == F.lit("STRING")) & ts_text.rlike(ISO_INSTANT)
     ok = ok & ts_text.try_cast("timestamp").isNotNull()
     ok = ok & (_json_type("event_date") == F.lit("STRING")) & date_text.rlike(ISO_DATE)
@@ -159,11 +178,11 @@ def quarantine(lines: DataFrame, line: str = "line", received_at: str = "receive
         typed(value_text("event_id"), "event_id"),
         typed(value_text("event_ts").try_cast("timestamp"), "event_ts"),
         typed(value_text("event_date").try_cast("date"), "event_date"),
-        typed(F.variant_get(F.col(_V), "$.ano", "int"), "ano"),
+        typed(value_text("ano").try_cast("int"), "ano"),
         typed(value_text("id_municipio"), "id_municipio"),
         typed(value_text("id_aluno"), "id_aluno"),
-        typed(F.variant_get(F.col(_V), "$.proficiencia", "double"), "proficiencia"),
-        typed(F.variant_get(F.col(_V), "$.peso_aluno", "double"), "peso_aluno"),
+        typed(value_text("proficiencia").try_cast("double"), "proficiencia"),
+        typed(value_text("peso_aluno").try_cast("double"), "peso_aluno"),
     ]
     cols += [typed(value_text(k), f"text_{k}") for k in STUDENT_FIELDS if k != "ano"]
     cols += [F.col(k) for k in keep]
