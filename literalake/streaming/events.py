@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from literalake.functions.text import trim_spaces
 
@@ -50,21 +51,23 @@ WRONG_TYPE = "wrong_type"
 
 _V = "__event_variant"
 _K = "__event_keys"
-_TYPES = "__event_types"
 _OBJECT = "__event_is_object"
-_FIELDS = "__event_fields"
+_TEXT_PREFIX = "__text_"
+_TYPE_PREFIX = "__type_"
 # Every known key read as text: strings as they are, numbers as written, NULL for null.
-_TEXT_SCHEMA = ", ".join(f"{k} string" for k in EVENT_KEYS)
+_TEXT_COLUMNS = [f"{_TEXT_PREFIX}{k}" for k in EVENT_KEYS]
+_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in _TEXT_COLUMNS])
+_TYPE_COLUMNS = [f"{_TYPE_PREFIX}{k}" for k in EVENT_KEYS]
 
 
 def _json_type(key: str) -> Column:
     """Type name of a top-level key's value (BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID for null, ...); NULL when absent."""
-    return F.col(_TYPES).getField(key)
+    return F.col(f"{_TYPE_PREFIX}{key}")
 
 
 def value_text(key: str) -> Column:
     """A key's JSON value as text: strings as they are, numbers as written, NULL for null or absent."""
-    return F.col(_FIELDS).getField(key)
+    return F.col(f"{_TEXT_PREFIX}{key}")
 
 
 def is_blank(line: Column | str) -> Column:
@@ -88,22 +91,21 @@ def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
 
     A variant parse tells whether the line is a JSON object and gives the type of each
     known key's value; ``json_object_keys`` lists the keys; one ``from_json`` with an
-    all-text schema reads the values as text.
+    all-text schema reads the values as text. All come out as top-level columns.
     """
-    parsed = computed_once(
-        df,
-        {
-            _V: F.try_parse_json(F.col(line)),
-            _K: F.json_object_keys(F.col(line)),
-            _FIELDS: F.from_json(F.col(line), _TEXT_SCHEMA),
-        },
+    # The text schema's field names carry the prefix, so the parsed keys are matched by
+    # their prefixed names: rename the keys of the line by parsing it as a map first.
+    texts = F.from_json(F.col(line), T.MapType(T.StringType(), T.StringType()))
+    parsed = computed_once(df, {_V: F.try_parse_json(F.col(line)), _K: F.json_object_keys(F.col(line)), "__texts": texts})
+    parsed = parsed.select(
+        *[c for c in parsed.columns if c != "__texts"], *[F.col("__texts").getItem(k).alias(n) for n, k in zip(_TEXT_COLUMNS, EVENT_KEYS)]
     )
-    types = F.struct(*[F.schema_of_variant(F.variant_get(F.col(_V), f"$.{k}", "variant")).alias(k) for k in EVENT_KEYS])
-    return computed_once(parsed, {_TYPES: types, _OBJECT: F.col(_V).isNotNull() & F.col(_K).isNotNull()}).drop(_V)
+    types = {name: F.schema_of_variant(F.variant_get(F.col(_V), f"$.{k}", "variant")) for name, k in zip(_TYPE_COLUMNS, EVENT_KEYS)}
+    return computed_once(parsed, {**types, _OBJECT: F.col(_V).isNotNull() & F.col(_K).isNotNull()}).drop(_V)
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
-    return df.drop(_K, _TYPES, _FIELDS, _OBJECT)
+    return df.drop(_K, _OBJECT, *_TEXT_COLUMNS, *_TYPE_COLUMNS)
 
 
 def malformed() -> Column:
