@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,17 +79,27 @@ def silver_frames(
 SILVER_ORDER = ("uf", "meta_alfabetizacao_brasil", "meta_alfabetizacao_uf", "meta_alfabetizacao_municipio", "municipio", "alunos", "dim_municipio")
 
 
+# Independent tables of one layer are written by concurrent Spark jobs, so small tables
+# do not leave the cluster idle while they run one after another.
+LAYER_WRITERS = 4
+
+
+def _write_all(tasks) -> list:
+    with ThreadPoolExecutor(max_workers=LAYER_WRITERS) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def write_silver(spark: SparkSession, frames: Mapping[str, DataFrame], lake: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write every Silver table (facts by ``ano``, the directory as one file) and read them back.
 
     Returns the read-back tables and a (table_name, rows) DataFrame of written counts.
     """
-    counts, out = [], {}
-    for name in SILVER_ORDER:
-        df = frames[name]
+    def task(name):
         by = () if name == "dim_municipio" else ("ano",)
-        counts.append((name, rebuild_table(df, lake, "silver", name, by)))
-        out[name] = read_layer(spark, f"{lake}/silver/{name}", df.schema)
+        return lambda: (name, rebuild_table(frames[name], lake, "silver", name, by))
+
+    counts = _write_all([task(n) for n in SILVER_ORDER])
+    out = {name: read_layer(spark, f"{lake}/silver/{name}", frames[name].schema) for name in SILVER_ORDER}
     return out, _counts(spark, counts)
 
 
@@ -114,26 +125,24 @@ GOLD_PARTITION = {"meta_resultado_municipio": ("ano_meta",)}
 
 def write_gold(spark: SparkSession, frames: Mapping[str, DataFrame], lake: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the Gold products and the sorted indicator CSV; read the products back."""
-    counts, out = [], {}
-    for name in L.GOLD_TABLES:
-        df = frames[name]
-        counts.append((name, rebuild_table(df, lake, "gold", name, GOLD_PARTITION.get(name, ("ano",)))))
-        out[name] = read_layer(spark, f"{lake}/gold/{name}", df.schema)
+    def task(name):
+        return lambda: (name, rebuild_table(frames[name], lake, "gold", name, GOLD_PARTITION.get(name, ("ano",))))
+
+    counts = _write_all([task(n) for n in L.GOLD_TABLES])
+    out = {name: read_layer(spark, f"{lake}/gold/{name}", frames[name].schema) for name in L.GOLD_TABLES}
     export_sorted_csv(out["indicador_municipio"], f"{lake}/gold/exports/indicador_municipio_csv", INDICATOR_ORDER)
     return out, _counts(spark, counts)
 
 
 def stage_gold(spark: SparkSession, frames: Mapping[str, DataFrame], staging: str) -> dict[str, DataFrame]:
     """Materialise Gold in a staging folder so it can be checked before publication."""
-    out = {}
-    for name in L.GOLD_TABLES:
-        df = frames[name]
-        path = f"{staging}/{name}"
-        from literalake.sources.lake import write_partitioned
-
-        write_partitioned(df, path, GOLD_PARTITION.get(name, ("ano",)))
-        out[name] = read_layer(spark, path, df.schema)
-    return out
+    from literalake.sources.lake import write_partitioned
+
+    def task(name):
+        return lambda: write_partitioned(frames[name], f"{staging}/{name}", GOLD_PARTITION.get(name, ("ano",)))
+
+    _write_all([task(n) for n in L.GOLD_TABLES])
+    return {name: read_layer(spark, f"{staging}/{name}", frames[name].schema) for name in L.GOLD_TABLES}
 
 
 def run_quality(silver: Mapping[str, DataFrame], indicator: DataFrame) -> tuple[DataFrame, DataFrame]:

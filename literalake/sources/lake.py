@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -118,7 +119,7 @@ def append_snapshot(
     """Land one snapshot under ``run_id=<id>/ano=<y>``, replacing only that run; returns rows landed."""
     validate_run_id(run_id)
     stamped = stamp_lineage(df, run_id, source, ingested_at)
-    obs = Observation(f"landed_{abs(hash((table_path, run_id)))}")
+    obs = Observation(f"landed_{uuid.uuid4().hex}")
     write_partitioned(stamped.observe(obs, F.count(F.lit(1)).alias("rows")), f"{table_path}/run_id={run_id}", by)
     return int(obs.get["rows"])
 
@@ -159,7 +160,7 @@ def rebuild_table(df: DataFrame, layer_root: str, layer: str, table: str, by: Se
     """
     if layer not in DERIVED_LAYERS:
         raise ValueError(f"refusing to rebuild a table outside {DERIVED_LAYERS}: {layer!r}")
-    obs = Observation(f"rebuilt_{layer}_{table}_{id(df)}")
+    obs = Observation(f"rebuilt_{layer}_{table}_{uuid.uuid4().hex}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     path = f"{layer_root}/{layer}/{table}"
     if by:
