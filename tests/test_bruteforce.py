@@ -159,3 +159,85 @@ def test_silver_students_matches_pandas(spark, name):
         have["event_ts"] = naive(have["event_ts"])
         have["_ingested_at"] = naive(have["_ingested_at"])
         assert have == want
+
+
+def accepted_python(folder):
+    out = []
+    for rec in lines_of(folder).itertuples():
+        if R.blank(rec.line) or R.reason(rec.line) is not None:
+            continue
+        obj = R.parse(rec.line)
+        out.append((rec.received_at.to_pydatetime(), rec.inbox_file, rec.line, obj))
+    return out
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_stream_monitors_match_python(spark, name):
+    folder = folder_of(name)
+    acc = accepted_python(folder)
+    first = {}
+    for received, _, line, obj in acc:
+        eid = obj["event_id"]
+        cur = first.get(eid)
+        if cur is None or (received, line) < cur[:2]:
+            first[eid] = (received, line, (cur or (0, 0, 0))[2])
+        first[eid] = (*first[eid][:2], first[eid][2] + 1)
+    got = {r.event_id: (naive(r.received_at), r.line, r.deliveries) for r in catalog.dedup_events_by_id(spark, folder).collect()}
+    assert got == first
+
+    hourly = {}
+    for _, _, _, obj in acc:
+        ts = R.instant(obj["event_ts"]).replace(minute=0, second=0, microsecond=0)
+        key = (ts, clean_code(obj["id_municipio"]))
+        ev, st = hourly.get(key, (0, set()))
+        st = st | ({obj["id_aluno"].strip(" ")} if obj["id_aluno"] is not None else set())
+        hourly[key] = (ev + 1, st)
+    want = {k: (e, len(s)) for k, (e, s) in hourly.items()}
+    got = {(naive(r.window_start), r.id_municipio): (r.events, r.students) for r in catalog.hourly_event_counts(spark, folder).collect()}
+    assert got == want
+
+    per_day = {}
+    for received, _, _, obj in acc:
+        lat = (received - R.instant(obj["event_ts"])).total_seconds()
+        per_day.setdefault(received.date(), []).append(lat)
+    for r in catalog.stream_latency_daily(spark, folder).collect():
+        lats = sorted(per_day[r.arrival_day])
+        n = len(lats)
+        rank = lambda q: lats[max(0, -(-int(q * n * 1000) // 1000) - 1)]
+        assert r.events == n
+        assert abs(r.max_latency_s - lats[-1]) < 1e-6
+        assert abs(r.within_objective - sum(x <= 300 for x in lats) / n) < 1e-9
+        assert rank(0.94) - 1e-6 <= r.p95_latency_s <= rank(0.96) + 1e-6
+    assert len(per_day) == catalog.stream_latency_daily(spark, folder).count()
+
+    dead = Counter()
+    for rec in lines_of(folder).itertuples():
+        if not R.blank(rec.line):
+            why = R.reason(rec.line)
+            if why is not None:
+                dead[(rec.received_at.date(), why)] += 1
+    got = {(r.arrival_day, r.reason): r.rejected for r in catalog.dead_letter_summary(spark, folder).collect()}
+    assert got == dict(dead)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_fail_mode_landing_matches_python(spark, name):
+    folder = folder_of(name)
+    lines = lines_of(folder)
+    files = {}
+    for rec in lines.itertuples():
+        f = files.setdefault(rec.inbox_file, {"first": rec.received_at, "lines": []})
+        f["first"] = min(f["first"], rec.received_at)
+        if not R.blank(rec.line):
+            f["lines"].append(rec)
+    landed = []
+    for fname, f in sorted(files.items(), key=lambda kv: (kv[1]["first"], kv[0])):
+        objs = [R.parse(rec.line) for rec in f["lines"]]
+        ids = Counter(R.text(o.get("event_id")) for o in objs if o is not None)
+        bad = any(o is None or set(R.KEYS) - set(o) or o.get("event_id") is None for o in objs)
+        bad = bad or any(n > 1 for i, n in ids.items() if i is not None)
+        if bad:
+            break
+        landed += [(fname, R.text(o["event_id"]), rec.received_at.to_pydatetime()) for o, rec in zip(objs, f["lines"])]
+    got = sorted((r.batch, r.event_id, naive(r._ingested_at)) for r in catalog.land_event_stream(spark, folder).collect())
+    assert got == sorted(landed)
