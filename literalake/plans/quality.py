@@ -185,8 +185,19 @@ def check_participation_range(silver: Mapping[str, DataFrame]) -> DataFrame:
     return _union([row_checks(silver[t], t, [rule]) for t in PARTICIPATION_TABLES])
 
 
+def orphan_counts(df: DataFrame, dim: DataFrame, key: str = "id_municipio") -> DataFrame:
+    """Rows per fact code that the dimension lacks (a NULL code is an orphan).
+
+    Facts are first counted per code with map-side partial aggregation, so the anti join
+    sees one row per distinct code instead of every fact row; a hot code costs nothing
+    extra.
+    """
+    per_code = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return orphans(per_code, dim, key)
+
+
 def check_foreign_key(df: DataFrame, dim: DataFrame, table: str, key: str = "id_municipio", rule: RowRule = FK) -> DataFrame:
-    observed = orphans(df.select(key), dim, key).agg(F.count(F.lit(1)).alias("observed"))
+    observed = orphan_counts(df, dim, key).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("observed"))
     return observed_check(observed, table, rule)
 
 
@@ -246,8 +257,8 @@ def orphan_codes(silver: Mapping[str, DataFrame], dim: DataFrame) -> DataFrame:
     """Codes used by Silver facts that the directory lacks, with the number of rows using each."""
     frames = []
     for t in FK_TABLES:
-        lost = orphans(silver[t].select("id_municipio"), dim, "id_municipio")
-        frames.append(lost.groupBy("id_municipio").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "id_municipio", "rows"))
+        lost = orphan_counts(silver[t], dim, "id_municipio")
+        frames.append(lost.select(F.lit(t).alias("table_name"), "id_municipio", F.col("rows").cast("long").alias("rows")))
     return _union(frames)
 
 
