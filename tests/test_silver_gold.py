@@ -211,3 +211,26 @@ def test_snapshot_after_event_overrides_it(spark):
     later = [(2025, "1", "E1", "a", "C1", "2 ano", "Publica", "Ausente", "Preenchido", "Nao", None, "1", dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), "r9", "x")]
     out = S.silver_students(bronze(spark, L.ALUNOS, later), accepted, NOW).collect()
     assert len(out) == 1 and out[0]._run_id == "r9" and out[0].event_id is None
+
+
+def test_replaying_the_stream_leaves_silver_unchanged(spark):
+    late = GOOD.replace('"event_id":"e1"', '"event_id":"e2"').replace('"alfabetizado":"Nao"', '"alfabetizado":"Sim"')
+    once = E.accepted_events(lines(spark, [GOOD, late]))
+    twice = once.unionByName(once)
+    batch = students(spark, [("a", "Presente", "Nao", "700")])
+    a = sorted(tuple(r) for r in S.silver_students(batch, once, NOW).collect())
+    b = sorted(tuple(r) for r in S.silver_students(batch, twice, NOW).collect())
+    assert a == b and len(a) == 1
+
+
+def test_record_quality_keeps_other_runs(spark, workdir):
+    report = spark.createDataFrame([("a", "silver", "t", "critical", True, 0, "= 0")], Q.CHECK_SCHEMA)
+    score = Q.quality_score(report)
+    first = Q.record_quality(report, score, workdir, "run-1", T1).collect()
+    Q.record_quality(report, score, workdir, "run-2", T2)
+    again = Q.record_quality(report, score, workdir, "run-2", T2).collect()
+    assert [r.run_id for r in first] == ["run-1"] and [r.run_id for r in again] == ["run-2"]
+    runs = sorted(d for d in __import__("os").listdir(f"{workdir}/checks") if d.startswith("run_id="))
+    assert runs == ["run_id=run-1", "run_id=run-2"]
+    latest = spark.read.json(f"{workdir}/latest/summary").first()
+    assert latest.run_id == "run-2" and latest.status == "PASS"
