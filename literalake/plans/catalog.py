@@ -190,6 +190,11 @@ def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_job(spark, "stream_monitor", df)
 
 
+def status_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """City-indicator status bands per year, state and network, with the met share and mean gap."""
+    return G.status_by_state(_indicator(spark, folder))
+
+
 def latest_target_row(spark: SparkSession, folder: str) -> DataFrame:
     """Current target row per municipality and network (newest year, no back-filling)."""
     return G.latest_target_row(_silver_set(spark, folder, "meta_alfabetizacao_municipio")["meta_alfabetizacao_municipio"])

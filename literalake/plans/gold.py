@@ -217,3 +217,48 @@ def stream_monitor(students: DataFrame, dim: DataFrame, processed_at: dt.datetim
     )
     out = enrich(grouped, dim, "id_municipio", ["nome_municipio", "sigla_uf"])
     return _stamp(out, processed_at).select(*STREAM_MONITOR_COLUMNS)
+
+
+STATUS_BY_STATE_COLUMNS = (
+    "ano",
+    "sigla_uf",
+    "rede",
+    "resultados",
+    "com_meta",
+    "atingida",
+    "atencao",
+    "critico",
+    "sem_meta",
+    "percentual_atingida",
+    "gap_medio_pp",
+)
+
+
+def status_by_state(indicator: DataFrame) -> DataFrame:
+    """Status bands of the city indicator rolled up per year, state and network.
+
+    Counts of indicator rows in each band, the share of rows with a target that met it
+    (2 decimals, NULL without targets) and the mean gap in points, averaged over exact
+    cents and rounded half away from zero. Partial aggregation
+    keeps the shuffle to one row per group and task.
+    """
+    status = F.col("status_meta")
+    metrics = {
+        "resultados": F.count(F.lit(1)),
+        "com_meta": F.count(F.when(status != F.lit(L.NO_TARGET), F.lit(1))),
+        "atingida": F.count(F.when(status == F.lit(L.MET), F.lit(1))),
+        "atencao": F.count(F.when(status == F.lit(L.NEAR), F.lit(1))),
+        "critico": F.count(F.when(status == F.lit(L.CRITICAL), F.lit(1))),
+        "sem_meta": F.count(F.when(status == F.lit(L.NO_TARGET), F.lit(1))),
+        # Gaps carry two decimals: summing whole cents keeps the mean exact.
+        "__gap_cents": F.sum(F.round(F.col("gap_meta_pp") * F.lit(100.0), 0).cast("long")),
+        "__gaps": F.count("gap_meta_pp"),
+    }
+    grouped = conditional_metrics(indicator, ["ano", "sigla_uf", "rede"], metrics)
+    grouped = grouped.withColumns(
+        {
+            "percentual_atingida": safe_percent(F.col("atingida"), F.nullif(F.col("com_meta"), F.lit(0))),
+            "gap_medio_pp": F.round(F.try_divide(F.col("__gap_cents").cast("double"), F.col("__gaps").cast("double")), 0) / F.lit(100.0),
+        }
+    )
+    return grouped.select(*STATUS_BY_STATE_COLUMNS)

@@ -227,7 +227,20 @@ CAP_STUDENT_ROWS_SQL = (
 
 EXTRACT_YEAR_RANGE_SQL = f"SELECT {_ALUNOS_COLS} FROM alunos WHERE ano BETWEEN 2023 AND 2024"
 
+_MET_SHARE = (
+    "100.0 * count(*) FILTER (WHERE status_meta = 'ATINGIDA') / nullif(count(*) FILTER (WHERE status_meta <> 'SEM_META'), 0)"
+)
+STATUS_BY_STATE_SQL = (
+    "SELECT ano, sigla_uf, rede, count(*) AS resultados, count(*) FILTER (WHERE status_meta <> 'SEM_META') AS com_meta, "
+    "count(*) FILTER (WHERE status_meta = 'ATINGIDA') AS atingida, count(*) FILTER (WHERE status_meta = 'ATENCAO') AS atencao, "
+    "count(*) FILTER (WHERE status_meta = 'CRITICO') AS critico, count(*) FILTER (WHERE status_meta = 'SEM_META') AS sem_meta, "
+    f"{_round2(_MET_SHARE)} AS percentual_atingida, "
+    "(round(CAST(sum(CAST(round(gap_meta_pp * 100) AS BIGINT)) AS DOUBLE) / count(gap_meta_pp)) / 100 + 0.0) AS gap_medio_pp "
+    f"FROM ({CITY_INDICATOR_SQL}) GROUP BY ano, sigla_uf, rede"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "status_by_state": STATUS_BY_STATE_SQL,
     "silver_state_results": _SILVER_BY_TABLE["uf"],
     "silver_national_targets": _SILVER_BY_TABLE["meta_alfabetizacao_brasil"],
     "silver_state_targets": _SILVER_BY_TABLE["meta_alfabetizacao_uf"],
