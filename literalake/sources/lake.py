@@ -210,12 +210,19 @@ def export_sorted_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("timestampFormat", CSV_TIMESTAMP)
         .csv(path)
     )
 
 
+# Instants in published CSVs keep microseconds and the UTC offset.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return (
+        spark.read.schema(schema).option("header", True).option("escape", '"').option("timestampFormat", CSV_TIMESTAMP).csv(path)
+    )
 
 
 def extract_range(df: DataFrame, columns: Sequence[str], start: int, end: int, limit: int = 0, year: str = "ano") -> DataFrame:

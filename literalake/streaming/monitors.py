@@ -48,16 +48,18 @@ def fail_mode_landing(lines: DataFrame, batch: str = "inbox_file") -> DataFrame:
     The only value that reaches the driver is the position of the first failing file.
     """
     order = lines.groupBy(batch).agg(F.min("received_at").alias("__first"))
-    body = E.with_parsed(lines.where(~E.is_blank(F.col("line"))), "line").withColumn("event_id", E.value_text("event_id"))
-    failures = E.batch_failures(body, batch).where("failed").join(order, batch)
+    body = lines.where(~E.is_blank(F.col("line")))
+    parsed = E.with_parsed(body, "line").withColumn("event_id", E.value_text("event_id"))
+    failures = E.batch_failures(parsed, batch).where("failed").join(order, batch)
     first_bad = failures.select("__first", batch).orderBy(F.col("__first").asc(), F.col(batch).asc()).limit(1).collect()
-    landed = E.lenient_fields(body)
     if first_bad:
         cut_at, cut_file = first_bad[0]["__first"], first_bad[0][batch]
         ok = order.where(
             (F.col("__first") < F.lit(cut_at)) | ((F.col("__first") == F.lit(cut_at)) & (F.col(batch) < F.lit(cut_file)))
         ).select(batch)
-        landed = landed.join(ok, batch, "left_semi")
+        # Only the lines that land are parsed again.
+        body = body.join(ok, batch, "left_semi")
+    landed = E.lenient_fields(E.with_parsed(body, "line"))
     return landed.select(
         *[c for c in LANDED_COLUMNS if c not in ("_ingested_at", "batch")],
         F.col("received_at").alias("_ingested_at"),
