@@ -142,3 +142,28 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_directory(spark):
         out = getattr(catalog, name)(spark, folder)
         text = out._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_stateful_stream_aggregates_survive_restarts(spark):
+    from literalake.streaming import aggregates as A
+    from literalake.streaming import events as EV
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    lines = spark.read.parquet(f"{folder}/alunos_eventos.parquet").select("received_at", "inbox_file", "line")
+    cut = lines.agg(F.median(F.unix_micros("received_at"))).first()[0]
+    run = RunFolder.create(spark, "stateful-stream")
+    inbox = run.path("inbox")
+    lines.where(F.unix_micros("received_at") <= cut).write.mode("append").parquet(inbox)
+    A.dedup_events_stream(line_stream(spark, inbox), run.path("ck-dedup"), run.path("dedup"))
+    A.hourly_counts_stream(line_stream(spark, inbox), run.path("ck-hourly"), run.path("hourly"))
+    lines.where(F.unix_micros("received_at") > cut).write.mode("append").parquet(inbox)
+    A.dedup_events_stream(line_stream(spark, inbox), run.path("ck-dedup"), run.path("dedup"))
+    A.hourly_counts_stream(line_stream(spark, inbox), run.path("ck-hourly"), run.path("hourly"))
+
+    accepted = EV.accepted_events(lines)
+    want = sorted(tuple(r) for r in M.dedup_events_by_id(accepted).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(run.path("dedup")).collect())
+    assert got == want
+    want = sorted(tuple(r) for r in M.hourly_event_counts(accepted).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(run.path("hourly")).select("window_start", "id_municipio", "events", "students").collect())
+    assert got == want
