@@ -80,8 +80,7 @@ def batch_freshness(tables: Mapping[str, DataFrame], deadline: dt.time = FRESHNE
     )
     late = F.unix_seconds("last_landed_at") - F.unix_seconds(F.col("snapshot_day").cast("timestamp")) > F.lit(seconds)
     day = day.withColumn("on_time", ~late)
-    from pyspark.sql import Window
-
-    every = Window.partitionBy(F.lit(1))
-    day = day.withColumn("on_time_share", F.avg(F.col("on_time").cast("double")).over(every))
+    # One row per snapshot day; the share over all days is a single scalar.
+    overall = day.agg(F.avg(F.col("on_time").cast("double"))).first()[0]
+    day = day.withColumn("on_time_share", F.lit(overall).cast("double"))
     return day.withColumn("objective_met", F.col("on_time_share") >= F.lit(share))

@@ -135,18 +135,26 @@ def stream_backlog(lines: DataFrame, limit: int = BACKLOG_LIMIT, window: str = B
     """Messages published but not yet delivered, at the end of each five-minute window.
 
     Every accepted event adds one to the backlog from its event time until its arrival.
-    Deltas are first summed per window (a grouped aggregate), so the running sum walks
-    one row per window of the stream's time span, not one row per event. ``alert`` marks
-    windows whose closing backlog exceeds ``limit``.
+    Deltas are summed per window first (a grouped aggregate), then a two-level prefix sum
+    runs: within each day (a window partitioned by day) plus the net change of all
+    earlier days (a prefix over one row per day). No step holds more than a day of
+    windows in one task. ``alert`` marks windows whose closing backlog exceeds ``limit``.
     """
     accepted = E.accepted_events(lines).select("event_ts", "received_at")
     published = accepted.select(F.window("event_ts", window).end.alias("window_end"), F.lit(1).alias("published"), F.lit(0).alias("delivered"))
     delivered = accepted.select(F.window("received_at", window).end.alias("window_end"), F.lit(0).alias("published"), F.lit(1).alias("delivered"))
-    per_window = published.unionByName(delivered).groupBy("window_end").agg(
-        F.sum("published").cast("long").alias("published"), F.sum("delivered").cast("long").alias("delivered")
+    per_window = (
+        published.unionByName(delivered)
+        .groupBy("window_end")
+        .agg(F.sum("published").cast("long").alias("published"), F.sum("delivered").cast("long").alias("delivered"))
+        .withColumns({"__day": F.to_date("window_end"), "__net": F.col("published") - F.col("delivered")})
     )
-    running = Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per_window.withColumn("backlog", F.sum(F.col("published") - F.col("delivered")).over(running).cast("long"))
+    days = per_window.groupBy("__day").agg(F.sum("__net").alias("__day_net"))
+    before = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("__day", F.coalesce(F.sum("__day_net").over(before), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy("__day").orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_window.withColumn("__running", F.sum("__net").over(within)).join(offsets, "__day")
+    out = running.withColumn("backlog", (F.col("__offset") + F.col("__running")).cast("long"))
     return out.select(
         (F.col("window_end") - F.expr(f"INTERVAL {window}")).alias("window_start"),
         "window_end",

@@ -1,6 +1,7 @@
 """Lake I/O round trips, the streaming ingest with its checkpoint, and plan shape."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -167,3 +168,21 @@ def test_stateful_stream_aggregates_survive_restarts(spark):
     want = sorted(tuple(r) for r in M.hourly_event_counts(accepted).collect())
     got = sorted(tuple(r) for r in spark.read.parquet(run.path("hourly")).select("window_start", "id_municipio", "events", "students").collect())
     assert got == want
+
+
+def test_backlog_equals_a_running_count(spark):
+    # Made-up events: one per hour over three days, each delivered 30 minutes late;
+    # on the second day one event arrives a day late.
+    items = []
+    for h in range(72):
+        ts = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+        delay = dt.timedelta(days=1) if h == 30 else dt.timedelta(minutes=30)
+        line = event(1).replace("2025-03-01T10:00:01Z", ts.strftime("%Y-%m-%dT%H:%M:%SZ"))
+        items.append((ts + delay, "f", line))
+    df = spark.createDataFrame(items, "received_at timestamp, inbox_file string, line string")
+    rows = M.stream_backlog(df).collect()
+    stamps = [(it[0], dt.datetime.fromisoformat(json.loads(it[2])["event_ts"].replace("Z", "+00:00"))) for it in items]
+    for r in rows:
+        end = r.window_end.replace(tzinfo=dt.timezone.utc)
+        want = sum(1 for got, pub in stamps if pub < end) - sum(1 for got, pub in stamps if got < end)
+        assert r.backlog == want
