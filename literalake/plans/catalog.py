@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from literalake.operators.ordering import cap_rows
 from literalake.plans import gold as G
@@ -25,6 +24,7 @@ from literalake.plans import profiles as P
 from literalake.streaming import monitors as M
 from literalake.session import RunFolder
 from literalake.sources.lake import (
+    expire_partitions,
     export_parquet,
     export_sorted_csv,
     extract_range,
@@ -32,6 +32,7 @@ from literalake.sources.lake import (
     read_layer,
     save_header_csv,
     write_clustered,
+    write_dimension,
     write_partitioned,
 )
 from literalake.streaming import events as E
@@ -59,8 +60,6 @@ def _silver_job(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = _silver(spark, folder, name)
     if name == "dim_municipio":
         path = run.path(name)
-        from literalake.sources.lake import write_dimension
-
         write_dimension(df, path)
         return read_layer(spark, path, df.schema)
     return _materialise(spark, df, run, name)
@@ -147,14 +146,15 @@ def _silver_set(spark: SparkSession, folder: str, *names: str, clock: str = "arr
     return out
 
 
+# Gold products are partitioned by year; the target horizon by target year.
+G_PARTITION = {"target_horizon": ("ano_meta",)}
+
+
 def _gold_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     run = RunFolder.create(spark, f"gold-{name}")
     return _materialise(spark, df, run, name, G_PARTITION.get(name, ("ano",)))
 
 
-G_PARTITION = {"target_horizon": ("ano_meta",)}
-
-
 def city_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Gold ``indicador_municipio``: each municipal result against its year's target, gap and status."""
     s = _silver_set(spark, folder, "municipio", "meta_alfabetizacao_municipio", "dim_municipio")
@@ -471,8 +471,6 @@ def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_stream_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Land accepted lines by event date, expire partitions older than 365 days before 2026-03-15, read back."""
-    from literalake.sources.lake import expire_partitions
-
     accepted = E.accepted_events(_lines(spark, folder)).select("received_at", "line", "event_date")
     run = RunFolder.create(spark, "stream-retention")
     write_partitioned(accepted, run.path("stream"), ["event_date"])

@@ -8,13 +8,11 @@ deduplication windows.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from literalake.plans import gold as G
@@ -27,6 +25,7 @@ from literalake.sources.lake import (
     export_sorted_csv,
     read_layer,
     rebuild_table,
+    write_partitioned,
 )
 from literalake.streaming.events import accepted_events
 
@@ -136,8 +135,6 @@ def write_gold(spark: SparkSession, frames: Mapping[str, DataFrame], lake: str)
 
 def stage_gold(spark: SparkSession, frames: Mapping[str, DataFrame], staging: str) -> dict[str, DataFrame]:
     """Materialise Gold in a staging folder so it can be checked before publication."""
-    from literalake.sources.lake import write_partitioned
-
     def task(name):
         return lambda: write_partitioned(frames[name], f"{staging}/{name}", GOLD_PARTITION.get(name, ("ano",)))
 
@@ -160,18 +157,7 @@ def stopwatch():
     return lambda: round(time.perf_counter() - start, 3)
 
 
-def to_json_line(row) -> str:
-    return json.dumps(row.asDict(recursive=True), default=str)
-
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
-
-def silver_counts_frame(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts of lazy tables without writing them (one aggregation per table)."""
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from literalake.plans import gold as G
 from literalake.plans import jobs as J
 from literalake.plans import literacy as L
 from literalake.plans import quality as Q
-from literalake.plans import silver as S
 from literalake.session import total_bytes
 from literalake.sources.lake import (
     bronze_schema,

@@ -1,6 +1,5 @@
 """Jobs without reference SQL checked against plain Python over whole tables."""
 
-import datetime as dt
 import os
 from collections import Counter
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from literalake.functions import canonical_flag, lenient_int, locale_number, pad_code, round2, status_band

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from literalake.plans import gold as G
 from literalake.plans import literacy as L
