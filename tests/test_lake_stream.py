@@ -186,3 +186,22 @@ def test_backlog_equals_a_running_count(spark):
         end = r.window_end.replace(tzinfo=dt.timezone.utc)
         want = sum(1 for got, pub in stamps if pub < end) - sum(1 for got, pub in stamps if got < end)
         assert r.backlog == want
+
+
+def test_text_inbox_files_are_consumed_once(spark):
+    from literalake.streaming.ingest import text_inbox_stream
+
+    run = RunFolder.create(spark, "text-inbox")
+    inbox = run.path("inbox")
+    os.makedirs(inbox, exist_ok=True)
+    # Made-up JSONL inbox file: three events, a blank line and a cut-off line.
+    with open(f"{inbox}/alunos-000001.jsonl", "w", encoding="utf-8") as f:
+        f.write("\n".join([event(1), event(2), "", event(3)[:30], event(4)]) + "\n")
+    stats = ingest_events(text_inbox_stream(spark, inbox), run.path("ckpt"), run.path("sink"), run.path("rejects"))
+    assert (stats.landed, stats.rejected) == (3, 1)
+    landed = spark.read.parquet(run.path("sink")).select("inbox_file", "received_at").distinct().collect()
+    assert [r.inbox_file for r in landed] == ["alunos-000001.jsonl"] and landed[0].received_at is not None
+    with open(f"{inbox}/alunos-000002.jsonl", "w", encoding="utf-8") as f:
+        f.write(event(5) + "\n")
+    again = ingest_events(text_inbox_stream(spark, inbox), run.path("ckpt"), run.path("sink"), run.path("rejects"))
+    assert (again.lines, again.landed) == (1, 1)
