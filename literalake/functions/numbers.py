@@ -21,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _normalised(c: Column | str) -> Column:
-    return F.translate(trim_spaces(_col(c).cast("string")), ",", ".")
+    return F.replace(trim_spaces(_col(c).cast("string")), F.lit(","), F.lit("."))
 
 
 def is_plain_number(c: Column | str) -> Column:

@@ -13,8 +13,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_spaces(c: Column | str) -> Column:
-    """Strip leading and trailing space characters (only U+0020; tabs and no-break spaces stay)."""
-    return F.trim(_col(c), F.lit(" "))
+    """Strip leading and trailing space characters (only U+0020; tabs and no-break spaces stay).
+
+    Spark's one-argument ``trim`` removes exactly U+0020 and runs faster than the form
+    with an explicit trim string.
+    """
+    return F.trim(_col(c))
 
 
 def clean_text(c: Column | str, upper: bool = False) -> Column:

@@ -1,10 +1,14 @@
 """Keep one version per key: last write wins, newest period, or one deterministic row.
 
-All three are a ``row_number() == 1`` filter over a window partitioned by the key. Catalyst
-plans it as a hash shuffle on the key followed by a per-partition sort and a
-``WindowGroupLimit``, so no key group is ever collected in one place beyond its own rows,
-and keys are spread across the cluster by hash. NULL key parts group together, as in SQL
-``PARTITION BY``.
+All three keep the first row of a window partitioned by the key: a hash shuffle on the
+key, then a sort within each shuffle partition, so keys are spread across the cluster and
+no key group is collected anywhere beyond its own rows. NULL key parts group together,
+as in SQL ``PARTITION BY``.
+
+The first row is the one with no predecessor (``lag(...) IS NULL``) rather than
+``row_number() = 1``: for the latter Spark adds a partial top-1 before the shuffle, which
+sorts every input split. That only pays off when versions of a key share an input split;
+snapshot runs land in separate files, so at scale it is a full extra sort for nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANK = "__version_rank"
+_FIRST = "__version_first"
 
 
 def ordering(columns: Sequence[str], descending: bool = True, nulls_first: bool = False) -> list[Column]:
@@ -31,7 +35,8 @@ def ordering(columns: Sequence[str], descending: bool = True, nulls_first: bool
 
 def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    first = F.lag(F.lit(1)).over(w).isNull()
+    return df.withColumn(_FIRST, first).where(F.col(_FIRST)).drop(_FIRST)
 
 
 def latest_per_key(
