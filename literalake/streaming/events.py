@@ -54,9 +54,10 @@ _K = "__event_keys"
 _OBJECT = "__event_is_object"
 _TEXT_PREFIX = "__text_"
 _TYPE_PREFIX = "__type_"
-# Every known key read as text: strings as they are, numbers as written, NULL for null.
+_RAW_PREFIX = "__raw_"
 _TEXT_COLUMNS = [f"{_TEXT_PREFIX}{k}" for k in EVENT_KEYS]
-_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in _TEXT_COLUMNS])
+# Each known key's value as a variant; unknown keys are not materialised.
+_VALUE_SCHEMA = T.StructType([T.StructField(k, T.VariantType()) for k in EVENT_KEYS])
 _TYPE_COLUMNS = [f"{_TYPE_PREFIX}{k}" for k in EVENT_KEYS]
 
 
@@ -89,19 +90,22 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
     """Attach the parse of ``line`` (internal columns), each computed once per line.
 
-    A variant parse tells whether the line is a JSON object and gives the type of each
-    known key's value; ``json_object_keys`` lists the keys; one ``from_json`` with an
-    all-text schema reads the values as text. All come out as top-level columns.
+    ``json_object_keys`` lists the top-level keys (NULL when the line is not a JSON
+    object); one ``from_json`` reads each known key's value as a small variant, which
+    gives its JSON type and its text. Unknown keys, however long, are skipped by the
+    parser. Both parses are generator outputs, so the optimizer cannot copy a parse into
+    each expression that reads it; types and texts are cheap reads of the small values.
     """
-    # The text schema's field names carry the prefix, so the parsed keys are matched by
-    # their prefixed names: rename the keys of the line by parsing it as a map first.
-    texts = F.from_json(F.col(line), T.MapType(T.StringType(), T.StringType()))
-    parsed = computed_once(df, {_V: F.try_parse_json(F.col(line)), _K: F.json_object_keys(F.col(line)), "__texts": texts})
-    parsed = parsed.select(
-        *[c for c in parsed.columns if c != "__texts"], *[F.col("__texts").getItem(k).alias(n) for n, k in zip(_TEXT_COLUMNS, EVENT_KEYS)]
-    )
-    types = {name: F.schema_of_variant(F.variant_get(F.col(_V), f"$.{k}", "variant")) for name, k in zip(_TYPE_COLUMNS, EVENT_KEYS)}
-    return computed_once(parsed, {**types, _OBJECT: F.col(_V).isNotNull() & F.col(_K).isNotNull()}).drop(_V)
+    clash = set(df.columns) & set(EVENT_KEYS)
+    if clash:
+        raise ValueError(f"input already has event key columns: {sorted(clash)}")
+    keyed = computed_once(df, {_K: F.json_object_keys(F.col(line))})
+    values = keyed.select("*", F.inline(F.array(F.from_json(F.col(line), _VALUE_SCHEMA))))
+    raw = values.select(*keyed.columns, *[F.col(k).alias(f"{_RAW_PREFIX}{k}") for k in EVENT_KEYS])
+    derived = {f"{_TYPE_PREFIX}{k}": F.schema_of_variant(F.col(f"{_RAW_PREFIX}{k}")) for k in EVENT_KEYS}
+    derived.update({f"{_TEXT_PREFIX}{k}": F.variant_get(F.col(f"{_RAW_PREFIX}{k}"), "$", "string") for k in EVENT_KEYS})
+    derived[_OBJECT] = F.col(_K).isNotNull()
+    return raw.select(*keyed.columns, *[expr.alias(name) for name, expr in derived.items()])
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
