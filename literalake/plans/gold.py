@@ -178,6 +178,9 @@ def state_summary(
     return _stamp(joined, processed_at).select(*STATE_SUMMARY_COLUMNS)
 
 
+# Decimal type for exact sums of scores (13 integer digits, 10 decimals).
+EXACT_SUM = "decimal(38,10)"
+
 STREAM_MONITOR_COLUMNS = (
     "ano",
     "id_municipio",
@@ -205,14 +208,17 @@ def stream_monitor(students: DataFrame, dim: DataFrame, processed_at: dt.datetim
         "alunos_recebidos": F.count(F.lit(1)),
         "alunos_presentes": F.count(F.when(present, F.lit(1))),
         "__literate": F.count(F.when(F.col("alfabetizado") == F.lit(L.LITERATE[1]), F.lit(1))),
-        "__mean_score": F.avg(F.when(present, F.col("proficiencia"))),
+        # Scores are summed exactly (as decimals) so the mean, and its rounding on a tie,
+        # does not depend on the order partial sums arrive in.
+        "__score_sum": F.sum(F.when(present, F.col("proficiencia").cast(EXACT_SUM))),
+        "__scores": F.count(F.when(present, F.col("proficiencia"))),
         "ultimo_evento": F.max("event_ts"),
     }
     grouped = conditional_metrics(students, ["ano", "id_municipio", "rede"], metrics)
     grouped = grouped.withColumns(
         {
             "taxa_alfabetizacao_amostra": safe_percent(F.col("__literate"), F.nullif(F.col("alunos_presentes"), F.lit(0))),
-            "media_proficiencia": round2(F.col("__mean_score")),
+            "media_proficiencia": round2(F.try_divide(F.col("__score_sum").cast("double"), F.col("__scores").cast("double"))),
         }
     )
     out = enrich(grouped, dim, "id_municipio", ["nome_municipio", "sigla_uf"])

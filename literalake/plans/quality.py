@@ -235,21 +235,31 @@ def check_enrichment(indicator: DataFrame) -> DataFrame:
     return row_checks(indicator, INDICATOR, [rule])
 
 
+def row_rules(table: str) -> list[RowRule]:
+    """Every row-level rule the report applies to ``table``."""
+    rules = [NOT_EMPTY, RowRule(KEY_PRESENT, key_missing(SILVER_KEYS[table]), "= 0")]
+    if table in RATE_TABLES:
+        rules.append(RowRule(RATE_RANGE, outside("taxa_alfabetizacao"), "0 <= taxa <= 100"))
+    if table in LEVEL_TABLES:
+        rules.append(RowRule(LEVEL_SUM, level_sum_off(), "soma = 100 +/- 0.5", severity=WARNING))
+    if table in PARTICIPATION_TABLES:
+        rules.append(RowRule(PARTICIPATION, outside("percentual_participacao"), "0 <= percentual <= 100"))
+    if table == "alunos":
+        rules.append(RowRule(CUTOFF, cutoff_disagrees(), "alfabetizado equivale a proficiencia >= 743"))
+    return rules
+
+
 def quality_report(silver: Mapping[str, DataFrame], dim: DataFrame, indicator: DataFrame) -> DataFrame:
-    """All 35 checks of the local rule set as one table of check rows."""
-    parts = [
-        check_not_empty(silver),
-        check_key_present(silver),
-        check_unique_key(silver),
-        check_rate_range(silver),
-        check_level_distribution(silver),
-        check_participation_range(silver),
-        check_municipality_fk(silver, dim),
-        check_literacy_cutoff(silver["alunos"]),
-        check_cross_table_rate(silver["municipio"], silver["meta_alfabetizacao_municipio"]),
-        check_gold_grain(indicator),
-        check_enrichment(indicator),
-    ]
+    """All 35 checks of the local rule set as one table of check rows.
+
+    Row-level rules are grouped by table, so each Silver table is scanned once for all of
+    them; uniqueness, foreign keys and the cross-table rate add one aggregation each.
+    """
+    parts = [row_checks(silver[t], t, row_rules(t)) for t in SILVER_KEYS]
+    parts += [check_unique_key(silver), check_municipality_fk(silver, dim)]
+    parts.append(check_cross_table_rate(silver["municipio"], silver["meta_alfabetizacao_municipio"]))
+    parts.append(check_gold_grain(indicator))
+    parts.append(check_enrichment(indicator))
     return _union(parts).select(*CHECK_COLUMNS)
 
 

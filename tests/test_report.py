@@ -99,7 +99,8 @@ def test_quality_report_and_stream_monitor(spark, name):
         "SELECT s.ano, s.id_municipio, d.nome_municipio, d.sigla_uf, s.rede, count(*) AS alunos_recebidos, "
         "count(*) FILTER (WHERE presenca = 'Presente') AS alunos_presentes, "
         "round(100.0 * count(*) FILTER (WHERE alfabetizado = 'Sim') / nullif(count(*) FILTER (WHERE presenca = 'Presente'), 0) * 100) / 100 AS taxa_alfabetizacao_amostra, "
-        "round(avg(proficiencia) FILTER (WHERE presenca = 'Presente') * 100) / 100 AS media_proficiencia, max(event_ts) AS ultimo_evento "
+        "round(CAST(sum(CAST(proficiencia AS DECIMAL(38,10))) FILTER (WHERE presenca = 'Presente') AS DOUBLE) "
+        "/ count(proficiencia) FILTER (WHERE presenca = 'Presente') * 100) / 100 AS media_proficiencia, max(event_ts) AS ultimo_evento "
         "FROM s_alunos s LEFT JOIN dim d ON s.id_municipio = d.id_municipio GROUP BY ALL"
     )
     res = con.execute(sql)
