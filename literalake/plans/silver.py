@@ -182,3 +182,29 @@ def cloud_city_dimension(directory: DataFrame) -> DataFrame:
         map_to_group(F.col("sigla_uf"), L.REGIONS).alias("regiao"),
     )
     return distinct_rows(rows, ["id_municipio", "nome_municipio", "sigla_uf", "regiao"])
+
+
+def new_runs(bronze: DataFrame, previous: DataFrame) -> DataFrame:
+    """Bronze rows of runs the previous Silver build has not seen.
+
+    A run is identified by (_ingested_at, _run_id); the set of seen runs is one small
+    row per run, so the anti join is broadcast-sized whatever the table volume.
+    """
+    seen = previous.select("_ingested_at", "_run_id").distinct()
+    return bronze.join(F.broadcast(seen), ["_ingested_at", "_run_id"], "left_anti")
+
+
+def refresh_silver_table(previous: DataFrame, fresh_bronze: DataFrame, contract: TableContract, processed_at: dt.datetime) -> DataFrame:
+    """Incremental Silver: the previous Silver rows plus only the newly landed Bronze rows.
+
+    "Greatest by (recency, payload)" is associative, so the winner over all history equals
+    the winner over (previous winners + new rows): a refresh shuffles one row per key plus
+    the new runs instead of every run ever landed. The result equals a full rebuild as
+    long as landed runs are immutable; after re-landing an existing run id (which
+    replaces that run's rows), rebuild in full.
+    """
+    cleaned = conform(fresh_bronze, contract)
+    prior = previous.select(*contract.columns, *LINEAGE)
+    payload = [c for c in contract.columns if c not in contract.key] + ["_source"]
+    latest = latest_per_key(prior.unionByName(cleaned), contract.key, recency=("_ingested_at", "_run_id"), tie_break=payload)
+    return _stamp(latest, processed_at).select(*contract.columns, *LINEAGE, "_processed_at")

@@ -3,6 +3,8 @@
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from literalake.plans import gold as G
 from literalake.plans import literacy as L
 from literalake.plans import quality as Q
@@ -233,3 +235,22 @@ def test_record_quality_keeps_other_runs(spark, workdir):
     assert runs == ["run_id=run-1", "run_id=run-2"]
     latest = spark.read.json(f"{workdir}/latest/summary").first()
     assert latest.run_id == "run-2" and latest.status == "PASS"
+
+
+def test_incremental_refresh_equals_full_rebuild(spark):
+    import os
+
+    from conftest import data_dir
+
+    folder = os.path.join(data_dir(), "sf0.01")
+    bronze = spark.read.parquet(f"{folder}/municipio.parquet")
+    runs = sorted({(r._ingested_at, r._run_id) for r in bronze.select("_ingested_at", "_run_id").distinct().collect()})
+    assert len(runs) >= 2
+    first_at, first_run = runs[0]
+    early = bronze.where((F.col("_ingested_at") == F.lit(first_at)) & (F.col("_run_id") == F.lit(first_run)))
+    previous = S.silver_city_results(early, NOW)
+    fresh = S.new_runs(bronze, previous)
+    assert fresh.count() == bronze.count() - early.count()
+    refreshed = sorted(tuple(r) for r in S.refresh_silver_table(previous, fresh, L.MUNICIPIO, NOW).collect())
+    full = sorted(tuple(r) for r in S.silver_city_results(bronze, NOW).collect())
+    assert refreshed == full
