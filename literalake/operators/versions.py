@@ -5,10 +5,11 @@ key, then a sort within each shuffle partition, so keys are spread across the cl
 no key group is collected anywhere beyond its own rows. NULL key parts group together,
 as in SQL ``PARTITION BY``.
 
-The first row is the one with no predecessor (``lag(...) IS NULL``) rather than
-``row_number() = 1``: for the latter Spark adds a partial top-1 before the shuffle, which
-sorts every input split. That only pays off when versions of a key share an input split;
-snapshot runs land in separate files, so at scale it is a full extra sort for nothing.
+The filter is ``row_number() = 1``, for which Spark plans a partial top-1 per key in each
+map task before the shuffle (``WindowGroupLimit``). That pre-reduction is what keeps a
+hot key safe: however many copies one key has (a third of all rows, say, of NULL or
+blank ids), each map task sends at most one row for it, so the reducer that owns the key
+sorts a handful of rows instead of the whole group. It costs a sort of each input split.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FIRST = "__version_first"
+_RANK = "__version_rank"
 
 
 def ordering(columns: Sequence[str], descending: bool = True, nulls_first: bool = False) -> list[Column]:
@@ -35,8 +36,7 @@ def ordering(columns: Sequence[str], descending: bool = True, nulls_first: bool
 
 def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return df.withColumn(_FIRST, first).where(F.col(_FIRST)).drop(_FIRST)
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def latest_per_key(

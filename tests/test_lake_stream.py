@@ -205,3 +205,15 @@ def test_text_inbox_files_are_consumed_once(spark):
         f.write(event(5) + "\n")
     again = ingest_events(text_inbox_stream(spark, inbox), run.path("ckpt"), run.path("sink"), run.path("rejects"))
     assert (again.lines, again.landed) == (1, 1)
+
+
+def test_dedup_pre_reduces_before_the_shuffle(spark):
+    from literalake.operators import latest_per_key
+
+    # A third of the rows share one key; the plan must cut them per map task first.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i, dt.datetime(2025, 1, 1), "r1") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v int, _ingested_at timestamp, _run_id string")
+    out = latest_per_key(df.repartition(6), ["k"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert {r.k: r.v for r in out.collect()}["hot"] == 297
