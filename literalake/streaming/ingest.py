@@ -6,8 +6,9 @@ operations:
 
 * ``on_invalid="quarantine"`` lands valid events, typed, and routes every other line to
   a rejects sink with its payload and reason;
-* ``on_invalid="fail"`` lands all fields as text and stops the query on the first batch
-  holding a malformed line, a missing key, or a NULL or repeated event id.
+* ``on_invalid="fail"`` lands all fields as text and stops the query at the first inbox
+  file holding a malformed line, a missing key, or a NULL or repeated event id; files of
+  the same micro-batch that arrived before it are landed first.
 
 Output of micro-batch ``n`` goes to ``batch_id=<n>`` folders that a retry overwrites, and
 the checkpoint commits a batch only after its write, so a restart neither loses nor
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 
 from literalake.streaming import events as E
-from literalake.streaming.monitors import LANDED_COLUMNS
+from literalake.streaming.monitors import fail_mode_landing, first_failing_batch
 
 LINE_SCHEMA = T.StructType(
     [
@@ -91,26 +92,28 @@ def quarantine_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str, s
 
 
 def fail_batch(batch: DataFrame, batch_id: int, sink: str, stats: IngestStats) -> None:
-    body = E.with_parsed(batch.where(~E.is_blank(F.col("line"))), "line").withColumn("event_id", E.value_text("event_id")).persist()
+    """Land the inbox files of a micro-batch up to the first one that fails, then stop.
+
+    Files inside one micro-batch are judged one by one in arrival order, so the outcome
+    is the same as one micro-batch per file. A failing file raises after the files
+    before it are written; the batch is not committed, so a restart replays it into the
+    same ``batch_id`` folder and stops again at the same file.
+    """
+    batch = batch.persist()
     try:
-        failed = E.batch_failures(body.withColumn("__batch", F.lit(batch_id)), "__batch").where("failed").limit(1).count()
-        if failed:
-            stats.errors.append(f"batch {batch_id} rejected")
-            raise InvalidBatchError(f"micro-batch {batch_id} has a malformed line, a missing key or a NULL/repeated event id")
-        landed = E.lenient_fields(body).select(
-            *[c for c in LANDED_COLUMNS if c not in ("_ingested_at", "batch")],
-            F.col("received_at").alias("_ingested_at"),
-            F.col("inbox_file").alias("batch"),
-        )
-        landed, obs = _count_observed(landed, f"landed_{batch_id}_{id(stats)}")
+        cut, order = first_failing_batch(batch)
+        landed, obs = _count_observed(fail_mode_landing(batch, cut=cut, order=order), f"landed_{batch_id}_{id(stats)}")
         (landed.write.mode("overwrite").partitionBy("event_date", "ano").option("compression", "zstd")
          .parquet(f"{sink}/batch_id={batch_id}"))
         n = int(obs.get["rows"])
         stats.landed += n
         stats.lines += n
         stats.batches += 1
+        if cut is not None:
+            stats.errors.append(f"inbox file {cut[1]} rejected")
+            raise InvalidBatchError(f"inbox file {cut[1]} has a malformed line, a missing key or a NULL/repeated event id")
     finally:
-        body.unpersist()
+        batch.unpersist()
 
 
 def ingest_events(

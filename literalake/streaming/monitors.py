@@ -41,20 +41,31 @@ LANDED_COLUMNS = (
 )
 
 
-def fail_mode_landing(lines: DataFrame, batch: str = "inbox_file") -> DataFrame:
-    """Lines landed by fail-mode ingest with one micro-batch per inbox file.
+def first_failing_batch(lines: DataFrame, batch: str = "inbox_file"):
+    """The earliest-arriving batch (inbox file) that fail-mode ingest rejects, or None.
 
-    Files are taken in order of their earliest arrival. Every file before the first
-    failing one lands (blank lines skipped); the failing file and all later ones do not.
-    The only value that reaches the driver is the position of the first failing file.
+    Returns ``(first_arrival, batch)`` -- the only value that reaches the driver -- and the
+    per-batch arrival order used to cut the landing there.
     """
     order = lines.groupBy(batch).agg(F.min("received_at").alias("__first"))
     body = lines.where(~E.is_blank(F.col("line")))
     parsed = E.with_parsed(body, "line").withColumn("event_id", E.value_text("event_id"))
     failures = E.batch_failures(parsed, batch).where("failed").join(order, batch)
     first_bad = failures.select("__first", batch).orderBy(F.col("__first").asc(), F.col(batch).asc()).limit(1).collect()
-    if first_bad:
-        cut_at, cut_file = first_bad[0]["__first"], first_bad[0][batch]
+    return (tuple(first_bad[0]) if first_bad else None), order
+
+
+def fail_mode_landing(lines: DataFrame, batch: str = "inbox_file", cut=None, order: DataFrame | None = None) -> DataFrame:
+    """Lines landed by fail-mode ingest with one micro-batch per inbox file.
+
+    Files are taken in order of their earliest arrival. Every file before the first
+    failing one lands (blank lines skipped); the failing file and all later ones do not.
+    """
+    if order is None:
+        cut, order = first_failing_batch(lines, batch)
+    body = lines.where(~E.is_blank(F.col("line")))
+    if cut is not None:
+        cut_at, cut_file = cut
         ok = order.where(
             (F.col("__first") < F.lit(cut_at)) | ((F.col("__first") == F.lit(cut_at)) & (F.col(batch) < F.lit(cut_file)))
         ).select(batch)

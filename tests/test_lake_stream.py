@@ -217,3 +217,17 @@ def test_dedup_pre_reduces_before_the_shuffle(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert {r.k: r.v for r in out.collect()}["hot"] == 297
+
+
+def test_fail_mode_stream_lands_files_before_the_bad_one(spark):
+    run = RunFolder.create(spark, "fail-files")
+    inbox = run.path("inbox")
+    items = [("f1", event(1)), ("f2", event(2, "x")), ("f2", event(3, "x")), ("f3", event(4))]
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 10, i, tzinfo=dt.timezone.utc), f, l) for i, (f, l) in enumerate(items)],
+                               "received_at timestamp, inbox_file string, line string")
+    df.write.mode("append").parquet(inbox)
+    for attempt in range(2):
+        with pytest.raises(InvalidBatchError, match="f2"):
+            ingest_events(line_stream(spark, inbox), run.path("ckpt"), run.path("sink"), on_invalid="fail")
+        landed = spark.read.parquet(run.path("sink")).collect()
+        assert [(r.batch, r.event_id) for r in landed] == [("f1", "ev-1")]
