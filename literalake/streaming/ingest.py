@@ -180,3 +180,24 @@ LANDED_VALID_SCHEMA = T.StructType(
 def read_landed_events(spark: SparkSession, sink: str) -> DataFrame:
     """Valid events landed by quarantine-mode ingest, as the Silver student job consumes them."""
     return spark.read.schema(LANDED_VALID_SCHEMA).parquet(sink)
+
+
+FAIL_MODE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        *[T.StructField(k, T.StringType()) for k in E.STUDENT_FIELDS if k != "ano"],
+        T.StructField("_ingested_at", T.TimestampType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("ano", T.IntegerType()),
+    ]
+)
+
+
+def read_fail_mode_landing(spark: SparkSession, sink: str) -> DataFrame:
+    """Lines landed by fail-mode ingest, one row per line, fields in landing order."""
+    from literalake.streaming.monitors import LANDED_COLUMNS
+
+    return spark.read.schema(FAIL_MODE_SCHEMA).parquet(sink).select(*LANDED_COLUMNS)
