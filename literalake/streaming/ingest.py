@@ -201,3 +201,29 @@ def read_fail_mode_landing(spark: SparkSession, sink: str) -> DataFrame:
     from literalake.streaming.monitors import LANDED_COLUMNS
 
     return spark.read.schema(FAIL_MODE_SCHEMA).parquet(sink).select(*LANDED_COLUMNS)
+
+
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("inbox_file", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def read_judged_lines(spark: SparkSession, sink: str, rejects: str) -> DataFrame:
+    """Every line quarantine-mode ingest judged: landed events (reason NULL) and rejects (typed fields NULL)."""
+    valid = read_landed_events(spark, sink).select(
+        "received_at", "line", F.lit(None).cast("string").alias("reason"), "event_id", "event_ts", "event_date", "ano",
+        "id_municipio", "id_aluno", "proficiencia", "peso_aluno",
+    )
+    bad = spark.read.schema(REJECT_SCHEMA).parquet(rejects).select(
+        "received_at", "line", "reason",
+        *[F.lit(None).cast(t).alias(c) for c, t in (("event_id", "string"), ("event_ts", "timestamp"), ("event_date", "date"),
+                                                   ("ano", "int"), ("id_municipio", "string"), ("id_aluno", "string"),
+                                                   ("proficiencia", "double"), ("peso_aluno", "double"))],
+    )
+    return valid.unionByName(bad)
