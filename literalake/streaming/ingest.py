@@ -158,6 +158,24 @@ def ingest_events(
     return stats
 
 
+def consume_inbox(
+    spark: SparkSession,
+    inbox: str,
+    checkpoint: str,
+    sink: str,
+    rejects: str | None = None,
+    on_invalid: str = "quarantine",
+    raw_jsonl: bool = False,
+) -> IngestStats:
+    """Consume what is new in ``inbox`` once; an inbox that does not exist yet consumes 0 lines."""
+    from literalake.session import path_exists
+
+    if not path_exists(spark, inbox):
+        return IngestStats()
+    lines = text_inbox_stream(spark, inbox) if raw_jsonl else line_stream(spark, inbox)
+    return ingest_events(lines, checkpoint, sink, rejects, on_invalid)
+
+
 LANDED_VALID_SCHEMA = T.StructType(
     [
         T.StructField("received_at", T.TimestampType()),

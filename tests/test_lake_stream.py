@@ -231,3 +231,25 @@ def test_fail_mode_stream_lands_files_before_the_bad_one(spark):
             ingest_events(line_stream(spark, inbox), run.path("ckpt"), run.path("sink"), on_invalid="fail")
         landed = spark.read.parquet(run.path("sink")).collect()
         assert [(r.batch, r.event_id) for r in landed] == [("f1", "ev-1")]
+
+
+def test_missing_inbox_consumes_nothing(spark):
+    from literalake.streaming.ingest import consume_inbox
+
+    run = RunFolder.create(spark, "no-inbox")
+    stats = consume_inbox(spark, run.path("inbox"), run.path("ckpt"), run.path("sink"), run.path("rejects"))
+    assert (stats.lines, stats.batches) == (0, 0)
+    line_frame(spark, [event(1)]).write.mode("append").parquet(run.path("inbox"))
+    assert consume_inbox(spark, run.path("inbox"), run.path("ckpt"), run.path("sink"), run.path("rejects")).landed == 1
+    assert consume_inbox(spark, run.path("inbox"), run.path("ckpt"), run.path("sink"), run.path("rejects")).lines == 0
+
+
+def test_extract_range_rejects_bad_arguments(spark):
+    from literalake.sources.lake import extract_range
+
+    df = spark.createDataFrame([(2023, "a"), (2024, "b"), (2025, "c"), (None, "d")], "ano int, v string")
+    with pytest.raises(ValueError):
+        extract_range(df, ["ano", "v"], 2025, 2023)
+    with pytest.raises(ValueError):
+        extract_range(df, ["ano", "v"], 2023, 2024, -1)
+    assert sorted(r.v for r in extract_range(df, ["ano", "v"], 2023, 2024).collect()) == ["a", "b"]
