@@ -57,3 +57,20 @@ def test_matches_reference_sql(spark, name, folder_name):
     want = normalise_rows(want_rows, cols)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_exports_round_trip_exactly(spark, folder_name):
+    root = data_dir()
+    folder = os.path.join(root, folder_name)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(root.rstrip("/")), folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
+
+    def rows(df):
+        return sorted(tuple(repr(v) for v in r) for r in df.drop("_gold_processed_at").collect())
+
+    built = rows(catalog._indicator(spark, folder))
+    assert rows(catalog.indicator_csv_export(spark, folder)) == built
+    assert rows(catalog.indicator_parquet_export(spark, folder)) == built
