@@ -101,8 +101,9 @@ def flag(v, truthy, yes, no):
     return yes if v is not None and v.strip(" ").lower() in truthy else no
 
 
+@pytest.mark.parametrize("clock", ["arrival", "event"])
 @pytest.mark.parametrize("name", FOLDERS)
-def test_silver_students_matches_pandas(spark, name):
+def test_silver_students_matches_pandas(spark, name, clock):
     folder = folder_of(name)
     batch = pd.read_parquet(f"{folder}/alunos.parquet")
     batch["_ingested_at"] = batch["_ingested_at"].dt.tz_convert("UTC").dt.tz_localize(None)
@@ -116,8 +117,9 @@ def test_silver_students_matches_pandas(spark, name):
             continue
         obj = R.parse(rec.line)
         d = {k: R.text(obj.get(k)) for k in R.STUDENT}
+        ingested = rec.received_at.to_pydatetime() if clock == "arrival" else R.instant(obj["event_ts"])
         d.update(ano=obj["ano"], event_id=obj["event_id"], event_ts=R.instant(obj["event_ts"]),
-                 _ingested_at=rec.received_at.to_pydatetime(), _run_id="stream", _source="stream")
+                 _ingested_at=ingested, _run_id="stream", _source="stream")
         rows.append(d)
     cleaned = []
     for d in rows:
@@ -150,7 +152,8 @@ def test_silver_students_matches_pandas(spark, name):
         key = (c["ano"], c["id_aluno"])
         if key not in best or rank(c) > rank(best[key]):
             best[key] = c
-    got = catalog.silver_students(spark, folder).drop("_processed_at").collect()
+    job = catalog.silver_students if clock == "arrival" else catalog.silver_students_event_clock
+    got = job(spark, folder).drop("_processed_at").collect()
     assert len(got) == len(best)
     for r in got:
         want = best[(r.ano, r.id_aluno)]
@@ -240,3 +243,27 @@ def test_fail_mode_landing_matches_python(spark, name):
         landed += [(fname, R.text(o["event_id"]), rec.received_at.to_pydatetime()) for o, rec in zip(objs, f["lines"])]
     got = sorted((r.batch, r.event_id, naive(r._ingested_at)) for r in catalog.land_event_stream(spark, folder).collect())
     assert got == sorted(landed)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_stream_products_match_their_definitions(spark, name):
+    from pyspark.sql import functions as F
+
+    from literalake.streaming import events as EV
+
+    folder = folder_of(name)
+    lines = spark.read.parquet(f"{folder}/alunos_eventos.parquet")
+    accepted = EV.accepted_events(lines)
+
+    kept = sorted(tuple(r) for r in accepted.where(F.col("event_date") >= F.lit("2025-03-15").cast("date"))
+                  .select("received_at", "line", "event_date").collect())
+    assert sorted(tuple(r) for r in catalog.apply_stream_retention(spark, folder).collect()) == kept
+
+    unified = catalog.unify_student_sources(spark, folder)
+    counts = {r.origin: r["count"] for r in unified.groupBy("origin").count().collect()}
+    assert counts["batch"] == spark.read.parquet(f"{folder}/alunos.parquet").count()
+    assert counts["stream"] == accepted.count()
+
+    silver = sorted(tuple(repr(v) for v in r) for r in catalog.silver_students(spark, folder).drop("_processed_at").collect())
+    clustered = sorted(tuple(repr(v) for v in r) for r in catalog.write_clustered_students(spark, folder).drop("_processed_at").collect())
+    assert clustered == silver

@@ -108,3 +108,20 @@ def test_quality_report_and_stream_monitor(spark, name):
     want_rows = [dict(zip(cols, [v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) else v for v in row])) for row in res.fetchall()]
     df = catalog.stream_monitor(spark, folder)
     assert normalise_rows(df.select(*cols).collect(), cols) == normalise_rows(want_rows, cols)
+
+
+def test_silver_layer_counts_equal_each_table(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    counts = {r.table_name: r.rows for r in catalog.build_silver_layer(spark, folder).collect()}
+    jobs = {
+        "uf": catalog.silver_state_results,
+        "meta_alfabetizacao_brasil": catalog.silver_national_targets,
+        "meta_alfabetizacao_uf": catalog.silver_state_targets,
+        "meta_alfabetizacao_municipio": catalog.silver_city_targets,
+        "municipio": catalog.silver_city_results,
+        "alunos": catalog.silver_students,
+        "dim_municipio": catalog.silver_city_dimension,
+    }
+    assert list(counts) == list(jobs)
+    for name, job in jobs.items():
+        assert counts[name] == job(spark, folder).count()
