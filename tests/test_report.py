@@ -125,3 +125,28 @@ def test_silver_layer_counts_equal_each_table(spark):
     assert list(counts) == list(jobs)
     for name, job in jobs.items():
         assert counts[name] == job(spark, folder).count()
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_cloud_checks_agree_with_the_local_report(spark, name):
+    root = data_dir()
+    folder = os.path.join(root, name)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(root.rstrip("/")), name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables")
+    report = {(r.name, r.table): r.observed for r in catalog.quality_report(spark, folder).collect()}
+    cloud = {r.check_name: r for r in catalog.cloud_quality_checks(spark, folder).collect()}
+    assert len(cloud) == 7 and {r.severity for r in cloud.values()} == {"critical"}
+    same = {
+        "municipio_unique_key": ("unique_key", "municipio"),
+        "alunos_not_null_key": ("not_null_key", "alunos"),
+        "municipio_taxa_range": ("taxa_range", "municipio"),
+        "municipio_fk": ("municipality_fk", "municipio"),
+        "literacy_cutoff_consistency": ("literacy_cutoff_consistency", "alunos"),
+        "gold_unique_key": ("gold_grain", "indicador_municipio"),
+        "gold_enrichment": ("enrichment_complete", "indicador_municipio"),
+    }
+    for check, key in same.items():
+        assert cloud[check].observed == report[key], check
+        assert cloud[check].passed == (cloud[check].observed == 0)
