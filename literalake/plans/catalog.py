@@ -310,11 +310,20 @@ def _built_layers(spark: SparkSession, folder: str, run: RunFolder):
     return silver, gold, silver_counts, gold_counts
 
 
+def _checked_layers(spark: SparkSession, folder: str, run: RunFolder):
+    """Written Silver tables and the written city indicator: everything the 35 checks read."""
+    sources = J.load_sources(spark, folder)
+    now = J.utc_now()
+    silver, _ = J.write_silver(spark, J.silver_frames(sources, now), run.root)
+    indicator = G.city_indicator(silver["municipio"], silver["meta_alfabetizacao_municipio"], silver["dim_municipio"], now)
+    return silver, _materialise(spark, indicator, run, "indicador_municipio")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 35 check rows over freshly built Silver and Gold layers."""
+    """All 35 check rows over freshly built Silver tables and city indicator."""
     run = RunFolder.create(spark, "quality-report")
-    silver, gold, _, _ = _built_layers(spark, folder, run)
-    report, _ = J.run_quality(silver, gold["indicador_municipio"])
+    silver, indicator = _checked_layers(spark, folder, run)
+    report, _ = J.run_quality(silver, indicator)
     return report
 
 
