@@ -89,3 +89,35 @@ def test_missing_source_fails_before_any_work(spark):
     root = RunFolder.create(spark, "missing-source")
     with pytest.raises(MissingSourceError, match="municipio"):
         load_sources(spark, root.root)
+
+
+def test_daily_cycle_twice_on_one_lake_keeps_one_day(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    lake = RunFolder.create(spark, "daily-twice")
+    today = {}
+    for c in L.BATCH_CONTRACTS:
+        src = spark.read.parquet(f"{folder}/{c.name}.parquet")
+        src.withColumn("ingest_date", F.to_date("_ingested_at")).write.partitionBy("ingest_date").parquet(lake.path("bronze", c.name))
+        top = src.agg(F.max(F.struct("_ingested_at", "_run_id")).alias("m")).first()["m"]
+        rows = src.where((F.col("_ingested_at") == F.lit(top["_ingested_at"])) & (F.col("_run_id") == F.lit(top["_run_id"])))
+        today[c.name] = (rows, top["_ingested_at"].date())
+    day = max(d for _, d in today.values())
+    lines = spark.read.parquet(f"{folder}/alunos_eventos.parquet")
+    directory = spark.read.parquet(f"{folder}/municipios_referencia.parquet")
+    results = []
+    for _ in range(2):
+        try:
+            out = M.daily_cycle(spark, today, lake.root, lines, directory, day, AT)
+        except M.CycleFailed as failed:
+            out = M.cycle_results(spark, failed.results_path, day)
+        results.append(sorted(tuple(r) for r in out.collect()))
+    assert results[0] == results[1] and len(results[0]) == 7
+    checks = spark.read.parquet(lake.path("quality", "checks"))
+    assert checks.where(F.col("checked_day") == F.lit(day)).count() == 7
+    rows, muni_day = today["municipio"]
+    bronze = spark.read.parquet(lake.path("bronze", "municipio")).where(F.col("ingest_date") == F.lit(muni_day))
+    assert bronze.count() == rows.where(F.col("ano").between(2023, 2030)).count()
