@@ -1,9 +1,9 @@
 """Validation and typing of JSON event lines, as DataFrame expressions.
 
-A line is parsed once into a ``VARIANT`` (``try_parse_json``) and its key list is read
-with ``json_object_keys``; every check and every typed field is then a JVM-side column
-expression, so validation runs inside whole-stage code generation on the executors and
-works the same on a static table of lines and on a streaming micro-batch.
+A line's key list is read once with ``json_object_keys`` and its known values once with
+``from_json`` into per-key variants; every check and every typed field is then a
+JVM-side column expression, so validation runs inside whole-stage code generation on the
+executors and works the same on a static table of lines and on a streaming micro-batch.
 """
 
 from __future__ import annotations
@@ -49,7 +49,6 @@ UNKNOWN_FIELD = "unknown_field"
 MISSING_REQUIRED = "missing_required"
 WRONG_TYPE = "wrong_type"
 
-_V = "__event_variant"
 _K = "__event_keys"
 _OBJECT = "__event_is_object"
 _TEXT_PREFIX = "__text_"
