@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from literalake.llm import exact_copies as copies
 from literalake.llm import packing, personal_data, token_counts, toxicity
+from literalake.llm import similar_documents as similar
 
 #: Documents whose id falls on this remainder of :data:`FOLDS` are held out from learning.
 HELD_OUT, FOLDS = 0, 5
@@ -66,3 +67,8 @@ def count_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context limit."""
     counted = token_counts.count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), _tokenizer("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate documents as components of an exact similarity join on word n-grams."""
+    return similar.similar_components(spark.read.parquet(f"{sf_dir}/documents.parquet"))
