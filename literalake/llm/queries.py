@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from literalake.llm import exact_copies as copies
 from literalake.llm import packing, personal_data, token_counts, toxicity
+from literalake.llm import main_text as pages
+from literalake.llm import near_vectors as vectors
+from literalake.llm import repeated_passages as repeats
 from literalake.llm import similar_documents as similar
 
 #: Documents whose id falls on this remainder of :data:`FOLDS` are held out from learning.
@@ -16,7 +19,7 @@ HELD_OUT, FOLDS = 0, 5
 TOKEN_LIMIT = 512
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -55,7 +58,7 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens: where each piece went."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return packing.pack(docs, _tokenizer("byte_bpe_50k.json"), with_ids=False)
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), with_ids=False)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,10 +68,27 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context limit."""
-    counted = token_counts.count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), _tokenizer("byte_bpe_50k.json"))
+    counted = token_counts.count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_path("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate documents as components of an exact similarity join on word n-grams."""
     return similar.similar_components(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of every document that an earlier one already has in passages of 50 bytes or more, and a digest of the rest."""
+    found = repeats.remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links, component and the vector that stays for each."""
+    return vectors.near_components(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts and other furniture."""
+    found = pages.main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

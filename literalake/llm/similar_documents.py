@@ -204,7 +204,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     profiles = stored(_profiles(texts, _frequencies(texts)), "profiles")
-    groups = profiles.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"))
+    groups = profiles.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
     firsts = profiles.where("n > 0").join(groups.select(F.col("first").alias("id")), "id", "left_semi")
     postings = firsts.select(F.explode("keys").alias("key"), "n", "id", F.col("id").alias("component"))
 
@@ -228,7 +228,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rest = _verified(points.mapInArrow(_boxes, "a long, b long").distinct(), sets)
     parts = components(rest if links is None else links.unionByName(rest))
 
-    named = groups.join(parts.withColumnRenamed("node", "first"), "first", "left")
-    named = named.select("n", "s1", "s2", F.coalesce("component", "first").alias("component_id"))
+    named = groups.join(parts.withColumnRenamed("node", "first"), "first", "left").where("members > 1 OR component IS NOT NULL")
+    named = stored(named.select("n", "s1", "s2", F.coalesce("component", "first").alias("component_id")), "components")
     found = profiles.select("id", "n", "s1", "s2").join(named, ["n", "s1", "s2"], "left")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
