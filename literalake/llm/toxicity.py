@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from literalake.llm.tables import bounded_ids, text_or_empty
+from literalake.llm.tables import bounded_ids, stored, text_or_empty
 
 _TOKEN = re.compile(r"[.!?\n]+|[^\W\d_]+")
 _SLOTS = 1 << 24
@@ -79,39 +79,54 @@ def _instances(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"toxic": frame.toxic, "words": [r[0] for r in rows], "at": [r[1] for r in rows], "n": [r[2] for r in rows]})
 
 
+def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents and toxic documents that hold each word slot, per batch."""
+    for frame in frames:
+        held = [np.unique(w) for w in frame.words]
+        toxic = np.repeat(frame.toxic.to_numpy(), list(map(len, held)))
+        slots, where, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        yield pd.DataFrame({"slot": slots, "n": n, "bad": np.bincount(where, toxic, len(slots)).astype(int)})
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000, id_col: str = "doc_id", text_col: str = "text", steps: int = 250) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents, the only part that reaches the driver.
+    """Fit on at most ``sample`` labelled documents.
 
-    ``labels`` has the id and ``toxic`` (0 or 1; null labels are left out). Without labels of
-    both kinds every document scores alike and low.
+    ``labels`` has the id and ``toxic`` (0 or 1; null labels are left out). Words that toxic
+    documents hold far more or less often than chance get weights; only where those stand in
+    the sample reaches the driver. Without labels of both kinds every document scores alike
+    and low.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col("toxic").cast("int").alias("toxic"))
     chosen = labels.join(F.broadcast(bounded_ids(labels, id_col, sample)), id_col)
     texts = docs.select(id_col, text_or_empty(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-    bags = texts.select("toxic", "text").mapInPandas(_instances, "toxic int, words array<int>, at array<int>, n int").toPandas()
-    if bags.toxic.nunique() < 2:
+    bags = stored(texts.select("toxic", "text").mapInPandas(_instances, "toxic int, words array<int>, at array<int>, n int"), "labelled")
+    total, bad = bags.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < bad < total:
         return ToxicityModel({}, -7.0)
-    return _fit(bags, steps)
+    rate = bad / total
+    counts = bags.mapInPandas(_word_counts, "slot int, n long, bad long").groupBy("slot").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    chance = F.sqrt(F.col("n") * (rate * (1 - rate)))
+    rows = counts.where((F.col("n") >= 5) & (F.abs(F.col("bad") - F.col("n") * rate) > 4 * chance)).select("slot").collect()
+    telling = np.sort(np.array([r.slot for r in rows], np.int64))
+
+    def narrowed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keep = [np.isin(w, telling) for w in frame.words]
+            yield frame.assign(words=[w[k] for w, k in zip(frame.words, keep)], at=[a[k] for a, k in zip(frame["at"], keep)])
+
+    return _fit(bags.mapInPandas(narrowed, bags.schema).toPandas(), telling, steps)
 
 
-def _fit(bags: pd.DataFrame, steps: int) -> ToxicityModel:
+def _fit(bags: pd.DataFrame, telling: np.ndarray, steps: int) -> ToxicityModel:
+    """Maximum likelihood of the document labels under noisy-or, by gradient steps."""
     y = bags.toxic.to_numpy(float)
-    sizes = np.array([len(w) for w in bags.words])
-    doc = np.repeat(np.arange(len(bags)), sizes)
-    words = np.concatenate([np.asarray(w, np.int64) for w in bags.words])
+    doc = np.repeat(np.arange(len(bags)), [len(w) for w in bags.words])
     first = np.concatenate([[0], np.cumsum(bags.n.to_numpy())[:-1]])
     sentence = np.concatenate([np.asarray(a, np.int64) for a in bags["at"]]) + first[doc]
-    # Words that toxic documents hold far more or less often than chance; the rest get no weight.
-    once = np.unique(np.stack([words, doc]), axis=1)
-    slots, inverse, df = np.unique(once[0], return_inverse=True, return_counts=True)
-    bad = np.bincount(inverse, y[once[1]], len(slots))
-    rate = y.mean()
-    telling = slots[(df >= 5) & (np.abs(bad - df * rate) > 4 * np.sqrt(df * rate * (1 - rate)))]
-    keep = np.isin(words, telling)
-    feature, sentence = np.searchsorted(telling, words[keep]), sentence[keep]
+    feature = np.searchsorted(telling, np.concatenate([np.asarray(w, np.int64) for w in bags.words]))
     owner = np.repeat(np.arange(len(bags)), bags.n)
-    w, bias = np.zeros(len(telling) + 1), -5.0
-    w[-1] = bias
+    w = np.zeros(len(telling) + 1)
+    w[-1] = -5.0
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         score = w[-1] + np.bincount(sentence, w[feature], len(owner))
