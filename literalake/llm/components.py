@@ -51,13 +51,17 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     components pass through the driver: it sees one count and one checksum per step.
     """
     links = links.select(F.greatest(a, b).cast("long").alias("u"), F.least(a, b).cast("long").alias("v")).where("u != v")
-    links = stored(links.mapInPandas(_forest, "u long, v long"), "links")
-    before = None
+    links, before = _noted(links.repartition("v").mapInPandas(_forest, "u long, v long"))
     while True:
-        seen = Observation(f"links_{uuid.uuid4().hex}")
-        sums = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x"))
-        links = stored(_contract(links).observe(seen, *sums), "links")
-        now = (seen.get["n"], seen.get["x"])
-        if now == before or not now[0]:
+        links, now = _noted(_contract(links))
+        if now == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = now
+
+
+def _noted(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links written down, with their number and checksum."""
+    seen = Observation(f"links_{uuid.uuid4().hex}")
+    sums = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x"))
+    table = stored(links.observe(seen, *sums), "links")
+    return table, (seen.get["n"], seen.get["x"])

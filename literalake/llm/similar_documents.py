@@ -35,7 +35,7 @@ THRESHOLD = 80  # per cent
 SLOT_BITS = 20
 _SLICES = 64
 #: Groups of n-grams that a point counts, and points in a box.
-GROUPS, LEAF = 16, 64
+GROUPS, LEAF = 64, 64
 _REMEMBERED = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -116,9 +116,16 @@ def _profiles(docs: DataFrame, scale: np.ndarray) -> DataFrame:
             lengths = np.cumsum([0, *map(len, prefixes)])
             keys = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64)))
             signs = [pa.array([int(f(s)) for s in sets], pa.int64()) for f in (_signature, lambda s: _signature(_mixed(s)))]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(list(map(len, sets)), pa.int64()), *signs, keys], ["id", "n", "s1", "s2", "keys"])
+            points = pa.array([_point(s).tobytes() for s in sets], pa.binary())
+            sizes = pa.array(list(map(len, sets)), pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, sizes, *signs, points, keys], ["id", "n", "s1", "s2", "point", "keys"])
 
-    return docs.mapInArrow(profiled, "id long, n long, s1 long, s2 long, keys array<long>")
+    return docs.mapInArrow(profiled, "id long, n long, s1 long, s2 long, point binary, keys array<long>")
+
+
+def _point(s: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each group."""
+    return np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4")
 
 
 def _signature(s: np.ndarray) -> np.int64:
@@ -169,8 +176,15 @@ def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sets in _texts(batches):
-        points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes() for s in sets]
-        yield pa.RecordBatch.from_arrays([ids, pa.array(points, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "point", "grams"])
+        yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "grams"])
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose points leave room for a link: the summed minima bound the overlap."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for c in ("x", "y"))
+        may = (100 + THRESHOLD) * np.minimum(x, y).sum(axis=1) >= THRESHOLD * (x.sum(axis=1) + y.sum(axis=1))
+        yield batch.select(["a", "b"]).filter(pa.array(may))
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +197,21 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that do link, written down."""
-    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-    sides = sides.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y")
-    return stored(sides.mapInArrow(_linked, "a long, b long"), "links")
+def _sides(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both their documents, as x and y."""
+    one, two = (rows.select(F.col("id").alias(i), F.col(column).alias(c)) for i, c in (("a", "x"), ("b", "y")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y")
+
+
+def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that do link, written down.
+
+    Full sets are made only for documents of pairs that their points leave possible.
+    """
+    pairs = stored(_sides(pairs, points, "point").mapInArrow(_possible, "a long, b long"), "pairs")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
+    sets = stored(texts.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, grams binary"), "sets")
+    return stored(_sides(pairs, sets, "grams").mapInArrow(_linked, "a long, b long"), "links")
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
@@ -210,23 +234,23 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     schema = "key long, n long, id long, component long, before long"
     apart = stored(_by_key(postings).mapInArrow(_still_apart, schema), "apart")
-    met = apart.select("id").distinct()
-    sets = stored(texts.join(met, "id", "left_semi").mapInArrow(_sets, "id long, point binary, grams binary"), "sets")
-    links = None
+    points, links, known = profiles.select("id", "point"), None, 0
     while True:
         votes = apart.where("before IS NOT NULL").groupBy("id", "before").agg(F.count(F.lit(1)).alias("n"))
         likely = votes.groupBy("id").agg(F.max_by("before", F.struct("n", "before")).alias("a")).select("a", F.col("id").alias("b"))
-        new = _verified(likely, sets)
-        if new.isEmpty():
-            break
+        new = _verified(likely, points, texts)
         links = new if links is None else links.unionByName(new)
+        more = new.count()
+        if more <= known / 10:
+            break
+        known += more
         parts = components(links)
         now = apart.drop("component", "before").join(parts.withColumnRenamed("node", "id"), "id", "left")
         now = now.select("key", "n", "id", F.coalesce("component", "id").alias("component"))
         apart = stored(_by_key(now).mapInArrow(_still_apart, schema), "apart")
-    points = _by_key(apart.drop("before").join(sets.select("id", "point"), "id"))
-    rest = _verified(points.mapInArrow(_boxes, "a long, b long").distinct(), sets)
-    parts = components(rest if links is None else links.unionByName(rest))
+    indexed = _by_key(apart.drop("before").join(points, "id"))
+    rest = _verified(indexed.mapInArrow(_boxes, "a long, b long").distinct(), points, texts)
+    parts = components(links.unionByName(rest))
 
     named = groups.join(parts.withColumnRenamed("node", "first"), "first", "left").where("members > 1 OR component IS NOT NULL")
     named = stored(named.select("n", "s1", "s2", F.coalesce("component", "first").alias("component_id")), "components")
