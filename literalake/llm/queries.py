@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from literalake.llm import packing, personal_data, token_counts, toxicity
 from literalake.llm import main_text as pages
 from literalake.llm import near_vectors as vectors
 from literalake.llm import repeated_passages as repeats
+from literalake.llm import sentence_pieces as pieces
 from literalake.llm import similar_documents as similar
 
 #: Documents whose id falls on this remainder of :data:`FOLDS` are held out from learning.
@@ -92,3 +94,10 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page, without menus, adverts and other furniture."""
     found = pages.main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def encode_sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded to sentence pieces and decoded again: token count and digest of the restored text."""
+    model = Path(tokenizer_path("piece_bpe_32k.model")).read_bytes()
+    restored = pieces.decode(pieces.encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), model), model)
+    return restored.select("doc_id", "n_tokens", F.sha2("text", 256).alias("decoded_sha256"))

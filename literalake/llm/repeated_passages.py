@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from literalake.llm.tables import run_starts, stored, text_or_empty
+from literalake.llm.tables import release_shuffles, run_starts, stored, text_or_empty
 
 LENGTH, GRAM = 50, 20
 #: Bytes of a text that are ranked at once; longer texts are taken piece by piece.
@@ -201,16 +201,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nothing. Ids are whole numbers and unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    places = _judged_positions(texts, length)
+    release_shuffles(places)
+    starts = _repeated_windows(texts.join(places.where(F.size("open") > 0).select("id", "open"), "id"), length)
+    release_shuffles(starts)
+    repeats = places.select("id", "places").join(starts, "id", "left")
+    found = texts.join(repeats, "id", "left").select("id", "text", "places", "starts")
+    kept = found.mapInArrow(_kept(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return kept.withColumnRenamed("id", id_col)
+
+
+def _judged_positions(texts: DataFrame, length: int) -> DataFrame:
+    """Per document, the positions whose windows all repeat an earlier one, and the open cases."""
     ranked = texts.where("id IS NOT NULL").mapInArrow(_positions(length), "gram long, around long, id long, place long")
     ranked = ranked.repartition("gram").sortWithinPartitions("gram", "around", "id")
     judged = ranked.mapInArrow(_repeats, "gram long, around long, id long, place long, open boolean")
-    places = judged.groupBy("id").agg(
-        F.collect_list(F.when(~F.col("open"), F.col("place"))).alias("places"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open")
-    )
-    places = stored(places, "places")
-    unsure = texts.join(places.where(F.size("open") > 0).select("id", "open"), "id")
+    kinds = {"places": ~F.col("open"), "open": F.col("open")}
+    return stored(judged.groupBy("id").agg(*[F.collect_list(F.when(test, F.col("place"))).alias(c) for c, test in kinds.items()]), "places")
+
+
+def _repeated_windows(unsure: DataFrame, length: int) -> DataFrame:
+    """Per document, the starts of single windows that an earlier document has too."""
     windows = unsure.mapInArrow(_windows(length), "rank long, id long, start long").repartition("rank").sortWithinPartitions("rank", "id")
-    starts = windows.mapInArrow(_later, "id long, start long").groupBy("id").agg(F.collect_list("start").alias("starts"))
-    found = texts.join(places.select("id", "places"), "id", "left").join(starts, "id", "left")
-    kept = found.mapInArrow(_kept(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.withColumnRenamed("id", id_col)
+    return stored(windows.mapInArrow(_later, "id long, start long").groupBy("id").agg(F.collect_list("start").alias("starts")), "windows")

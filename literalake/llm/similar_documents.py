@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from literalake.llm.components import components
-from literalake.llm.tables import key_runs, run_starts, stored, text_or_empty
+from literalake.llm.tables import key_runs, release_shuffles, run_starts, stored, text_or_empty
 
 WORDS = 5
 THRESHOLD = 80  # per cent
@@ -218,6 +218,12 @@ def _by_key(rows: DataFrame) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "n", "id")
 
 
+def _postings(profiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """A row for each prefix n-gram of the first document of each group of equal sets."""
+    firsts = profiles.where("n > 0").join(groups.select(F.col("first").alias("id")), "id", "left_semi")
+    return firsts.select(F.explode("keys").alias("key"), "n", "id", F.col("id").alias("component"))
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_shingles (its distinct 5-word n-grams) and component_id.
 
@@ -229,11 +235,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     profiles = stored(_profiles(texts, _frequencies(texts)), "profiles")
     groups = profiles.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
-    firsts = profiles.where("n > 0").join(groups.select(F.col("first").alias("id")), "id", "left_semi")
-    postings = firsts.select(F.explode("keys").alias("key"), "n", "id", F.col("id").alias("component"))
-
     schema = "key long, n long, id long, component long, before long"
-    apart = stored(_by_key(postings).mapInArrow(_still_apart, schema), "apart")
+    apart = stored(_by_key(_postings(profiles, groups)).mapInArrow(_still_apart, schema), "apart")
+    release_shuffles(apart)
     points, links, known = profiles.select("id", "point"), None, 0
     while True:
         votes = apart.where("before IS NOT NULL").groupBy("id", "before").agg(F.count(F.lit(1)).alias("n"))

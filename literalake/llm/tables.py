@@ -24,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(df: DataFrame) -> None:
+    """Have Spark delete the shuffle files of steps that nothing refers to any more.
+
+    It deletes them when the driver collects garbage, which may be long after a large step
+    whose result is already written down.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
