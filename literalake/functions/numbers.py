@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from literalake.functions.text import trim_spaces
 
 # An optional sign, digits, and an optional dot followed by digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Generic DataFrame operators, parameterised by column names."""
 
 from literalake.operators.versions import latest_per_key, latest_period, one_per_key, ordering
-from literalake.operators.joins import attach_results, attach_targets, enrich, mismatches, orphans, sized_broadcast
+from literalake.operators.joins import attach_results, attach_targets, enrich, mismatches, orphans
 from literalake.operators.aggregates import conditional_metrics, count_where, distinct_deficit, surplus_rows
 from literalake.operators.reshape import distinct_rows, unify_sources, unpivot_columns
 from literalake.operators.windows import period_change
@@ -23,7 +23,6 @@ __all__ = [
     "ordering",
     "orphans",
     "period_change",
-    "sized_broadcast",
     "sorted_report",
     "surplus_rows",
     "unify_sources",

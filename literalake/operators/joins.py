@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast; above it the join shuffles both sides.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The proof is a bounded count (``limit(max_rows + 1)``), so it costs at most one scan
-    of the small side. A larger side is returned without a hint, and the join falls back
-    to a shuffle join that AQE may still convert at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def _on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     cond = None
@@ -35,16 +21,13 @@ def enrich(
     dim: DataFrame,
     key: str,
     attributes: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left lookup of dimension ``attributes`` by ``key``; unmatched facts keep NULL attributes.
 
-    The dimension must be unique on ``key`` (the Silver directory is). It is broadcast when
-    its size is proven small, so the fact side is never shuffled for the lookup; a hot key
-    on the fact side therefore costs nothing extra.
+    The dimension must be unique on ``key`` (the Silver directory is). Spark sends it to the
+    facts while it is below the session's broadcast threshold, and else splits hot keys.
     """
     d = dim.select(F.col(key).alias("__dim_key"), *[F.col(a) for a in attributes])
-    d = sized_broadcast(d, max_broadcast_rows)
     joined = facts.join(d, facts[key] == d["__dim_key"], "left")
     return joined.drop("__dim_key")
 
@@ -71,9 +54,9 @@ def attach_results(
     return horizon.join(r, cond, "left").drop(*[f"__r_{rc}" for _, rc in pairs])
 
 
-def orphans(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def orphans(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` matches no dimension key; a NULL key is always an orphan."""
-    d = sized_broadcast(dim.select(F.col(key).alias("__dim_key")).distinct(), max_broadcast_rows)
+    d = dim.select(F.col(key).alias("__dim_key"))
     return facts.join(d, facts[key] == d["__dim_key"], "left_anti")
 
 

@@ -18,6 +18,7 @@ from literalake.operators.ordering import cap_rows
 from literalake.plans import gold as G
 from literalake.plans import jobs as J
 from literalake.plans import literacy as L
+from literalake.plans.medallion import record_cycle_checks
 from literalake.plans import quality as Q
 from literalake.plans import silver as S
 from literalake.plans import profiles as P
@@ -332,17 +333,18 @@ def quality_score(spark: SparkSession, folder: str) -> DataFrame:
     return Q.quality_score(quality_report(spark, folder))
 
 
-def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether publication may proceed: open unless a critical check failed."""
-    return Q.quality_gate(quality_score(spark, folder))
+def quality_gate(spark: SparkSession, folder: str, evidence: str | None = None) -> DataFrame:
+    """Save the evidence of the 35 checks, then let publication proceed or raise if a critical one failed."""
+    evidence = evidence or RunFolder.create(spark, "quality-gate").path("evidence")
+    return Q.gate_publication(quality_report(spark, folder), evidence, "quality-gate", J.utc_now())
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Build the layers, score them with the 35 checks, save the evidence, return the summary."""
     run = RunFolder.create(spark, "quality-run")
     silver, gold, _, _ = _built_layers(spark, folder, run)
-    report, score = J.run_quality(silver, gold["indicador_municipio"])
-    evidence = Q.record_quality(report, score, run.path("evidence"), "quality-run", J.utc_now())
+    report, _ = J.run_quality(silver, gold["indicador_municipio"])
+    evidence = Q.record_quality(report, run.path("evidence"), "quality-run", J.utc_now())
     return Q.quality_score(evidence)
 
 
@@ -350,15 +352,17 @@ def record_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Save the 35 check rows and the summary as run evidence; return the run's evidence read back."""
     run = RunFolder.create(spark, "record-quality")
     silver, gold, _, _ = _built_layers(spark, folder, run)
-    report, score = J.run_quality(silver, gold["indicador_municipio"])
-    return Q.record_quality(report, score, run.path("evidence"), "quality-evidence", J.utc_now())
+    report, _ = J.run_quality(silver, gold["indicador_municipio"])
+    return Q.record_quality(report, run.path("evidence"), "quality-evidence", J.utc_now())
 
 
-def cloud_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily cycle's seven checks, stamped with today's date."""
+def cloud_quality_checks(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """The daily cycle's seven checks, recorded for today in place of the day's earlier rows; raises if a critical one failed."""
+    results = results or RunFolder.create(spark, "cycle-checks").path("results")
+    day = J.utc_now().astimezone(dt.timezone.utc).date()
     s = _silver_set(spark, folder, "municipio", "meta_alfabetizacao_municipio", "alunos", "dim_municipio")
     ind = G.city_indicator(s["municipio"], s["meta_alfabetizacao_municipio"], s["dim_municipio"], J.utc_now())
-    return Q.cloud_quality_checks(s["municipio"], s["alunos"], s["dim_municipio"], ind, dt.datetime.now(dt.timezone.utc).date())
+    return record_cycle_checks(Q.cloud_quality_checks(s["municipio"], s["alunos"], s["dim_municipio"], ind, day), results, day)
 
 
 # -- layers -----------------------------------------------------------------------------

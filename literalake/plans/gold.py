@@ -209,9 +209,9 @@ def stream_monitor(students: DataFrame, dim: DataFrame, processed_at: dt.datetim
         "alunos_presentes": F.count(F.when(present, F.lit(1))),
         "__literate": F.count(F.when(F.col("alfabetizado") == F.lit(L.LITERATE[1]), F.lit(1))),
         # Scores are summed exactly (as decimals) so the mean, and its rounding on a tie,
-        # does not depend on the order partial sums arrive in.
-        "__score_sum": F.sum(F.when(present, F.col("proficiencia").cast(EXACT_SUM))),
-        "__scores": F.count(F.when(present, F.col("proficiencia"))),
+        # does not depend on the order partial sums arrive in. A score too long for that is no score.
+        "__score_sum": F.sum(F.when(present, F.col("proficiencia").try_cast(EXACT_SUM))),
+        "__scores": F.count(F.when(present, F.col("proficiencia").try_cast(EXACT_SUM))),
         "ultimo_evento": F.max("event_ts"),
     }
     grouped = conditional_metrics(students, ["ano", "id_municipio", "rede"], metrics)
@@ -257,7 +257,7 @@ def status_by_state(indicator: DataFrame) -> DataFrame:
         "critico": F.count(F.when(status == F.lit(L.CRITICAL), F.lit(1))),
         "sem_meta": F.count(F.when(status == F.lit(L.NO_TARGET), F.lit(1))),
         # Gaps carry two decimals: summing whole cents keeps the mean exact.
-        "__gap_cents": F.sum(F.round(F.col("gap_meta_pp") * F.lit(100.0), 0).cast("long")),
+        "__gap_cents": F.sum(F.round(F.col("gap_meta_pp") * F.lit(100.0), 0).try_cast("long")),
         "__gaps": F.count("gap_meta_pp"),
     }
     grouped = conditional_metrics(indicator, ["ano", "sigla_uf", "rede"], metrics)

@@ -103,8 +103,8 @@ def run_medallion(
     stages.append(["gold", gold_rows, total_bytes(spark, f"{lake}/staging/{run_id}/gold"), clock()])
 
     clock = J.stopwatch()
-    report, score = J.run_quality(silver, staged["indicador_municipio"])
-    evidence = Q.record_quality(report, score, f"{lake}/quality", run_id, at)
+    report, _ = J.run_quality(silver, staged["indicador_municipio"])
+    evidence = Q.record_quality(report, f"{lake}/quality", run_id, at)
     summary = Q.quality_score(evidence).first()
     stages.append(["quality", int(summary["checks"]), total_bytes(spark, f"{lake}/quality"), clock()])
 
@@ -169,10 +169,13 @@ def daily_cycle(
     gold, _ = J.write_gold(spark, J.gold_frames(silver, at), lake)
     export_parquet(gold["indicador_municipio"], f"{lake}/exports/indicador_municipio", drop=["_gold_processed_at"])
     checks = Q.cloud_quality_checks(silver["municipio"], silver["alunos"], silver["dim_municipio"], gold["indicador_municipio"], check_day)
-    results = f"{lake}/quality/checks"
+    return record_cycle_checks(checks, f"{lake}/quality/checks", check_day)
+
+
+def record_cycle_checks(checks: DataFrame, results: str, check_day: dt.date) -> DataFrame:
+    """Replace the day's rows in the results table and return them; raises :class:`CycleFailed` if a critical check failed."""
     replace_daily_snapshot(checks.drop("checked_day"), results, check_day, column="checked_day")
-    recorded = spark.read.schema(Q.CLOUD_SCHEMA).parquet(results).where(F.col("checked_day") == F.lit(check_day))
-    recorded = recorded.select(*Q.CLOUD_SCHEMA.fieldNames())
+    recorded = cycle_results(checks.sparkSession, results, check_day)
     failures = recorded.where(~F.col("passed") & (F.col("severity") == Q.CRITICAL)).limit(1).count()
     if failures:
         raise CycleFailed(f"daily cycle {check_day}: a critical check failed", results)

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -313,7 +313,7 @@ EVIDENCE_SCHEMA = T.StructType(
 )
 
 
-def record_quality(report: DataFrame, score: DataFrame, evidence_root: str, run_id: str, at: dt.datetime) -> DataFrame:
+def record_quality(report: DataFrame, evidence_root: str, run_id: str, at: dt.datetime) -> DataFrame:
     """Save the check rows and the summary as JSON evidence of ``run_id`` and as the latest evidence.
 
     Per-run evidence lives under ``checks/run_id=<R>`` and ``summary/run_id=<R>``; writing
@@ -325,16 +325,34 @@ def record_quality(report: DataFrame, score: DataFrame, evidence_root: str, run_
     spark = report.sparkSession
     stamp = {"run_id": F.lit(run_id), "checked_at": F.lit(at).cast("timestamp")}
     checks = report.withColumns(stamp).select(*EVIDENCE_SCHEMA.fieldNames())
-    summary = score.withColumns(stamp)
-    for frame, kind in ((checks, "checks"), (summary, "summary")):
-        frame.coalesce(1).write.mode("overwrite").json(f"{evidence_root}/{kind}/run_id={run_id}")
+    checks.coalesce(1).write.mode("overwrite").json(f"{evidence_root}/checks/run_id={run_id}")
     latest_checks = spark.read.schema(EVIDENCE_SCHEMA).json(f"{evidence_root}/checks/run_id={run_id}")
+    # The summary comes from the rows just saved, so the checks run once.
+    score = quality_score(latest_checks)
+    score.withColumns(stamp).coalesce(1).write.mode("overwrite").json(f"{evidence_root}/summary/run_id={run_id}")
     latest_checks.coalesce(1).write.mode("overwrite").json(f"{evidence_root}/latest/checks")
     summary_schema = T.StructType([*score.schema.fields, T.StructField("run_id", T.StringType()), T.StructField("checked_at", T.TimestampType())])
     spark.read.schema(summary_schema).json(f"{evidence_root}/summary/run_id={run_id}").coalesce(1).write.mode("overwrite").json(f"{evidence_root}/latest/summary")
     return spark.read.schema(EVIDENCE_SCHEMA).json(f"{evidence_root}/checks/run_id={run_id}")
 
 
+def gate_publication(report: DataFrame, evidence_root: str, run_id: str, at: dt.datetime) -> DataFrame:
+    """Save the evidence of a run and the gate's decision, then return that row or raise.
+
+    Raises :class:`QualityGateClosed` when a critical check failed, so nothing after this
+    call is published; the decision can be read with :func:`read_gate`.
+    """
+    evidence = record_quality(report, evidence_root, run_id, at)
+    quality_gate(quality_score(evidence)).coalesce(1).write.mode("overwrite").json(f"{evidence_root}/gate/run_id={run_id}")
+    decision = read_gate(report.sparkSession, evidence_root, run_id)
+    enforce_gate(decision.first())
+    return decision
+
+
+def read_gate(spark: SparkSession, evidence_root: str, run_id: str) -> DataFrame:
+    return spark.read.schema("status string, critical_failures bigint, open boolean").json(f"{evidence_root}/gate/run_id={run_id}")
+
+
 # -- the daily cycle's seven checks -----------------------------------------------------
 
 CLOUD_SCHEMA = T.StructType(

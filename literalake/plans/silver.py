@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from literalake.functions.numbers import lenient_int, locale_number
 from literalake.functions.text import canonical_flag, clean_text, map_to_group, pad_code
-from literalake.operators.joins import sized_broadcast
 from literalake.operators.reshape import distinct_rows, unify_sources
 from literalake.operators.versions import latest_per_key, one_per_key
 from literalake.plans import literacy as L
@@ -192,7 +191,7 @@ def new_runs(bronze: DataFrame, previous: DataFrame) -> DataFrame:
     row per run, so the anti join is broadcast once its size is proven small.
     """
     seen = previous.select("_ingested_at", "_run_id").distinct()
-    return bronze.join(sized_broadcast(seen), ["_ingested_at", "_run_id"], "left_anti")
+    return bronze.join(seen, ["_ingested_at", "_run_id"], "left_anti")
 
 
 def refresh_silver_table(previous: DataFrame, fresh_bronze: DataFrame, contract: TableContract, processed_at: dt.datetime) -> DataFrame:

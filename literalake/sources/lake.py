@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from literalake.functions.text import trim_spaces
-from literalake.operators.ordering import sorted_report
 from literalake.session import RunFolder, path_exists
 from literalake.sources.contracts import TableContract
 
-RUN_ID = re.compile(r"^[A-Za-z0-9_.\-]+$")
+RUN_ID = re.compile(r"[A-Za-z0-9_.\-]+")
 DERIVED_LAYERS = ("silver", "gold")
 
 
@@ -30,7 +29,7 @@ class MissingSourceError(FileNotFoundError):
 
 def validate_run_id(run_id: str) -> str:
     """Run ids may hold only letters, digits, ``_``, ``.`` and ``-``."""
-    if not isinstance(run_id, str) or not RUN_ID.match(run_id):
+    if not isinstance(run_id, str) or not RUN_ID.fullmatch(run_id):
         raise ValueError(f"invalid run id {run_id!r}: use letters, digits, '_', '.', '-'")
     return run_id
 
@@ -51,7 +50,8 @@ def read_contract_csv(spark: SparkSession, path: str, contract: TableContract) -
 
     Column order is free and extra columns are dropped. A missing file, or missing
     contract columns (listed, sorted), raise :class:`MissingSourceError`. An unquoted
-    empty field reads as NULL and a quoted empty field as the empty string.
+    empty field reads as NULL and a quoted empty field as the empty string. Quoted fields
+    may hold line breaks, so a file is read by one task: deliver large tables in several.
     """
     if not path_exists(spark, path):
         raise MissingSourceError(f"missing source file for {contract.name}: {path}")
@@ -61,6 +61,7 @@ def read_contract_csv(spark: SparkSession, path: str, contract: TableContract) -
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .csv(path)
     )
     missing = sorted(set(contract.columns) - set(raw.columns))
@@ -75,7 +76,7 @@ def type_landed(df: DataFrame, contract: TableContract) -> DataFrame:
     for name, rule in contract.fields:
         if rule == "int":
             text = trim_spaces(F.col(name).cast("string"))
-            out.append(F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int")).alias(name))
+            out.append(F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int")).alias(name))
         else:
             out.append(F.col(name).cast("string").alias(name))
     return df.select(*out)
@@ -197,16 +198,16 @@ def export_parquet(df: DataFrame, path: str, drop: Sequence[str] = ()) -> None:
 
 
 def export_sorted_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
-    """One UTF-8 header CSV, globally sorted ascending on ``order`` with NULLs last.
+    """One UTF-8 header CSV, sorted ascending on ``order`` with NULLs last.
 
-    The sort is a range shuffle; the ordered partitions are then concatenated into a
-    single file. Meant for bounded publication products (one row per place and year),
+    All rows go to one task, which sorts them and writes the file. Meant for bounded publication products (one row per place and year),
     not for tables that grow with the raw facts.
     """
     (
-        sorted_report(df, order)
-        .coalesce(1)
+        df.repartition(1)
+        .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order])
         .write.mode("overwrite")
+        .options(**KEEP_SPACES)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
@@ -215,6 +216,8 @@ def export_sorted_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     )
 
 
+# Spark's CSV writer trims values unless told otherwise.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Instants in published CSVs keep microseconds and the UTC offset.
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -240,7 +243,7 @@ def extract_range(df: DataFrame, columns: Sequence[str], start: int, end: int, l
 
 
 def save_header_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("escape", '"').csv(path)
 
 
 def apply_retention(df: DataFrame, date_col: str, as_of: dt.date, days: int = 365) -> DataFrame:
@@ -252,14 +255,17 @@ def apply_retention(df: DataFrame, date_col: str, as_of: dt.date, days: int = 36
 def expire_partitions(spark: SparkSession, folder: RunFolder, table: str, column: str, as_of: dt.date, days: int = 365) -> list[str]:
     """Delete ``<column>=<date>`` partition folders older than ``as_of - days``.
 
-    Works on a table this run wrote inside its own folder; returns the removed dates.
+    Works on a table this run wrote inside its own folder, also where other partitions lie
+    above the dates, as ``batch_id=<n>`` does in the landed stream; returns the removed dates.
     """
     from literalake.session import list_dirs
 
     cutoff = as_of - dt.timedelta(days=days)
-    removed = []
+    removed: set[str] = set()
     for name in list_dirs(spark, folder.path(table)):
         if not name.startswith(f"{column}="):
+            if "=" in name:
+                removed.update(expire_partitions(spark, folder, f"{table}/{name}", column, as_of, days))
             continue
         value = name.split("=", 1)[1]
         try:
@@ -268,5 +274,5 @@ def expire_partitions(spark: SparkSession, folder: RunFolder, table: str, column
             continue
         if day < cutoff:
             folder.remove(spark, table, name)
-            removed.append(value)
+            removed.add(value)
     return sorted(removed)

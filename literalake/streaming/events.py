@@ -40,8 +40,8 @@ REQUIRED_VALUES = ("event_id", "event_ts", "event_date", "ano", "id_municipio",
 # Keys that must be JSON numbers (or null) for typed ingest.
 NUMERIC_FIELDS = ("proficiencia", "peso_aluno")
 # ISO-8601 date-time with an explicit offset (Z or +hh:mm).
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Rejection reasons, in the order they are tested.
 MALFORMED = "malformed"
@@ -86,6 +86,27 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))))
 
 
+def one_object(line: Column) -> Column:
+    """Whether the text is one JSON value and nothing else, with double quotes only.
+
+    Spark's JSON functions read the first value and ignore what follows it, and they accept
+    single quotes. Inside brackets a second value or stray text changes the array's length or
+    breaks it; a single quote may stand only inside a string.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    quotes = line.contains("'") & F.regexp_replace(line, r'"(?:[^"\\]|\\.)*+"', "").contains("'")
+    return F.coalesce(alone & ~quotes, F.lit(False))
+
+
+def _as_written(key: str, line: Column) -> Column:
+    """A key's value as text; numbers exactly as the line has them, like ``740.50`` or ``1e3``."""
+    value, kind = F.col(f"{_RAW_PREFIX}{key}"), F.schema_of_variant(F.col(f"{_RAW_PREFIX}{key}"))
+    text = F.variant_get(value, "$", "string")
+    written = F.regexp_extract(line, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(_is_number(kind) & (kind != F.lit("BIGINT")) & same, written).otherwise(text)
+
+
 def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
     """Attach the parse of ``line`` (internal columns), each computed once per line.
 
@@ -98,11 +119,11 @@ def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
     clash = set(df.columns) & set(EVENT_KEYS)
     if clash:
         raise ValueError(f"input already has event key columns: {sorted(clash)}")
-    keyed = computed_once(df, {_K: F.json_object_keys(F.col(line))})
+    keyed = computed_once(df, {_K: F.when(one_object(F.col(line)), F.json_object_keys(F.col(line)))})
     values = keyed.select("*", F.inline(F.array(F.from_json(F.col(line), _VALUE_SCHEMA))))
     raw = values.select(*keyed.columns, *[F.col(k).alias(f"{_RAW_PREFIX}{k}") for k in EVENT_KEYS])
     derived = {f"{_TYPE_PREFIX}{k}": F.schema_of_variant(F.col(f"{_RAW_PREFIX}{k}")) for k in EVENT_KEYS}
-    derived.update({f"{_TEXT_PREFIX}{k}": F.variant_get(F.col(f"{_RAW_PREFIX}{k}"), "$", "string") for k in EVENT_KEYS})
+    derived.update({f"{_TEXT_PREFIX}{k}": _as_written(k, F.col(line)) for k in EVENT_KEYS})
     derived[_OBJECT] = F.col(_K).isNotNull()
     return raw.select(*keyed.columns, *[expr.alias(name) for name, expr in derived.items()])
 
@@ -225,7 +246,7 @@ def lenient_fields(df: DataFrame) -> DataFrame:
         "event_id": value_text("event_id"),
         "event_ts": value_text("event_ts").try_cast("timestamp"),
         "event_date": value_text("event_date").try_cast("date"),
-        "ano": F.when(ano_text.rlike(r"^[+-]?[0-9]+$"), ano_text.try_cast("int")),
+        "ano": F.when(ano_text.rlike(r"^[+-]?[0-9]+\z"), ano_text.try_cast("int")),
     }
     for k in STUDENT_FIELDS:
         if k != "ano":

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 
+from literalake.session import path_exists
 from literalake.streaming import events as E
 from literalake.streaming.monitors import fail_mode_landing, first_failing_batch
 
@@ -168,8 +169,6 @@ def consume_inbox(
     raw_jsonl: bool = False,
 ) -> IngestStats:
     """Consume what is new in ``inbox`` once; an inbox that does not exist yet consumes 0 lines."""
-    from literalake.session import path_exists
-
     if not path_exists(spark, inbox):
         return IngestStats()
     lines = text_inbox_stream(spark, inbox) if raw_jsonl else line_stream(spark, inbox)
@@ -196,7 +195,9 @@ LANDED_VALID_SCHEMA = T.StructType(
 
 
 def read_landed_events(spark: SparkSession, sink: str) -> DataFrame:
-    """Valid events landed by quarantine-mode ingest, as the Silver student job consumes them."""
+    """Valid events landed by quarantine-mode ingest, as the Silver student job consumes them; none before the first event."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], LANDED_VALID_SCHEMA)
     return spark.read.schema(LANDED_VALID_SCHEMA).parquet(sink)
 
 

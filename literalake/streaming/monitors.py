@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from literalake.functions.text import pad_code, trim_spaces
-from literalake.operators.joins import sized_broadcast
 from literalake.streaming import events as E
 
 # Latency objective (seconds) and the backlog alert threshold.
@@ -69,9 +68,9 @@ def fail_mode_landing(lines: DataFrame, batch: str = "inbox_file", cut=None, ord
         ok = order.where(
             (F.col("__first") < F.lit(cut_at)) | ((F.col("__first") == F.lit(cut_at)) & (F.col(batch) < F.lit(cut_file)))
         ).select(batch)
-        # Only the lines that land are parsed again. The file list is broadcast when its
-        # size is proven small, so one huge inbox file is never a hot shuffle key.
-        body = body.join(sized_broadcast(ok), batch, "left_semi")
+        # Only the lines that land are parsed again. The file list is small, so Spark
+        # sends it to the lines and one huge inbox file is never a hot shuffle key.
+        body = body.join(ok, batch, "left_semi")
     landed = E.lenient_fields(E.with_parsed(body, "line"))
     return landed.select(
         *[c for c in LANDED_COLUMNS if c not in ("_ingested_at", "batch")],

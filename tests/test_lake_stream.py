@@ -145,14 +145,14 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_directory(spark):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_stateful_stream_aggregates_survive_restarts(spark):
+def test_stream_aggregates_merge_over_restarts(spark):
     from literalake.streaming import aggregates as A
     from literalake.streaming import events as EV
 
     folder = os.path.join(data_dir(), "sf0.001")
     lines = spark.read.parquet(f"{folder}/alunos_eventos.parquet").select("received_at", "inbox_file", "line")
     cut = lines.agg(F.median(F.unix_micros("received_at"))).first()[0]
-    run = RunFolder.create(spark, "stateful-stream")
+    run = RunFolder.create(spark, "stream-aggregates")
     inbox = run.path("inbox")
     lines.where(F.unix_micros("received_at") <= cut).write.mode("append").parquet(inbox)
     A.dedup_events_stream(line_stream(spark, inbox), run.path("ck-dedup"), run.path("dedup"))
@@ -163,10 +163,10 @@ def test_stateful_stream_aggregates_survive_restarts(spark):
 
     accepted = EV.accepted_events(lines)
     want = sorted(tuple(r) for r in M.dedup_events_by_id(accepted).collect())
-    got = sorted(tuple(r) for r in spark.read.parquet(run.path("dedup")).collect())
+    got = sorted(tuple(r) for r in A.read_dedup_events(spark, run.path("dedup")).collect())
     assert got == want
     want = sorted(tuple(r) for r in M.hourly_event_counts(accepted).collect())
-    got = sorted(tuple(r) for r in spark.read.parquet(run.path("hourly")).select("window_start", "id_municipio", "events", "students").collect())
+    got = sorted(tuple(r) for r in A.read_hourly_counts(spark, run.path("hourly")).collect())
     assert got == want
 
 
@@ -253,3 +253,32 @@ def test_extract_range_rejects_bad_arguments(spark):
     with pytest.raises(ValueError):
         extract_range(df, ["ano", "v"], 2023, 2024, -1)
     assert sorted(r.v for r in extract_range(df, ["ano", "v"], 2023, 2024).collect()) == ["a", "b"]
+
+
+def test_csv_keeps_padding_line_breaks_and_order(spark, workdir):
+    from literalake.sources.lake import export_sorted_csv, save_header_csv
+
+    rows = [(k, f" {k % 7} ", "a\nb" if k == 3 else "x") for k in range(50)]
+    df = spark.createDataFrame(rows, "n int, pad string, free string").repartition(8)
+    save_header_csv(df, f"{workdir}/plain")
+    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{workdir}/plain")
+    assert {(int(r.n), r.pad, r.free) for r in back.collect()} == set(rows)
+    export_sorted_csv(df.drop("free"), f"{workdir}/sorted", ["pad", "n"])
+    (part,) = [f for f in os.listdir(f"{workdir}/sorted") if f.startswith("part-")]
+    with open(f"{workdir}/sorted/{part}", encoding="utf-8") as f:
+        lines = [x.rstrip("\n").split(",") for x in f][1:]
+    assert [(p, int(n)) for n, p in lines] == sorted((p, n) for n, p, _ in rows)
+
+
+def test_retention_reaches_events_below_their_batch(spark):
+    run = RunFolder.create(spark, "retention-batches")
+    df = spark.createDataFrame([(0, dt.date(2020, 1, 1), 1), (1, dt.date(2026, 1, 1), 2)], "batch_id int, event_date date, v int")
+    df.write.partitionBy("batch_id", "event_date").parquet(run.path("stream"))
+    assert expire_partitions(spark, run, "stream", "event_date", dt.date(2026, 3, 15), 365) == ["2020-01-01"]
+    assert [r.v for r in spark.read.parquet(run.path("stream")).collect()] == [2]
+
+
+def test_landed_events_before_the_first_one_are_none(spark, workdir):
+    from literalake.streaming.ingest import read_landed_events
+
+    assert read_landed_events(spark, f"{workdir}/nothing-yet").count() == 0

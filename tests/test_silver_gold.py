@@ -1,8 +1,10 @@
 """Silver cleaning and deduplication, Gold products and quality rules on made-up rows."""
 
+import json
 import datetime as dt
 
 
+import pytest
 from pyspark.sql import functions as F
 
 from literalake.plans import gold as G
@@ -227,9 +229,9 @@ def test_replaying_the_stream_leaves_silver_unchanged(spark):
 def test_record_quality_keeps_other_runs(spark, workdir):
     report = spark.createDataFrame([("a", "silver", "t", "critical", True, 0, "= 0")], Q.CHECK_SCHEMA)
     score = Q.quality_score(report)
-    first = Q.record_quality(report, score, workdir, "run-1", T1).collect()
-    Q.record_quality(report, score, workdir, "run-2", T2)
-    again = Q.record_quality(report, score, workdir, "run-2", T2).collect()
+    first = Q.record_quality(report, workdir, "run-1", T1).collect()
+    Q.record_quality(report, workdir, "run-2", T2)
+    again = Q.record_quality(report, workdir, "run-2", T2).collect()
     assert [r.run_id for r in first] == ["run-1"] and [r.run_id for r in again] == ["run-2"]
     runs = sorted(d for d in __import__("os").listdir(f"{workdir}/checks") if d.startswith("run_id="))
     assert runs == ["run_id=run-1", "run_id=run-2"]
@@ -254,3 +256,34 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     refreshed = sorted(tuple(r) for r in S.refresh_silver_table(previous, fresh, L.MUNICIPIO, NOW).collect())
     full = sorted(tuple(r) for r in S.silver_city_results(bronze, NOW).collect())
     assert refreshed == full
+
+
+def test_only_one_whole_json_object_is_an_event(spark):
+    """Lines made up for the test: text after the object, two objects, single quotes."""
+    bad = [GOOD + " trailing", GOOD + GOOD, GOOD + "}", GOOD.replace('"', "'"), GOOD + "," + GOOD, "[" + GOOD + "]"]
+    judged = {r.line: r.reason for r in E.quarantine(lines(spark, [GOOD, *bad])).collect()}
+    assert judged == {GOOD: None} | dict.fromkeys(bad, "malformed")
+
+
+def test_event_numbers_stay_as_written(spark):
+    texts = ["740.50", "740.0", "1e3", "740", "-0.10"]
+    made = [json.dumps(json.loads(GOOD) | {"proficiencia": "@", "id_escola": 'it\'s "proficiencia": 5'}).replace('"@"', t) for t in texts]
+    found = {r.line: r.text_proficiencia for r in E.quarantine(lines(spark, made)).collect()}
+    assert [found[m] for m in made] == texts
+
+
+def test_gate_saves_its_decision_and_raises(spark, workdir):
+    rows = [("a", "silver", "t", "critical", False, 3, "= 0"), ("b", "silver", "t", "warning", True, 0, "= 0")]
+    report = spark.createDataFrame(rows, Q.CHECK_SCHEMA)
+    with pytest.raises(Q.QualityGateClosed):
+        Q.gate_publication(report, workdir, "run-1", T1)
+    saved = Q.read_gate(spark, workdir, "run-1").first()
+    assert (saved.status, saved.critical_failures, saved.open) == ("FAIL", 1, False)
+    assert Q.gate_publication(report.where("passed"), workdir, "run-2", T2).first().open
+
+
+def test_numbers_with_a_line_break_are_none(spark):
+    from literalake.functions.numbers import locale_number
+
+    rows = spark.createDataFrame([("52.7",), ("52.7\n",)], "x string").select(locale_number("x").alias("n")).collect()
+    assert [r.n for r in rows] == [52.7, None]
