@@ -6,6 +6,8 @@ import duckdb
 import pytest
 
 from conftest import data_dir, normalise_rows
+from literalake.plans.medallion import CycleFailed
+from literalake.session import RunFolder
 from literalake.plans import catalog
 from literalake.plans import literacy as L
 from literalake.plans.oracle import CITY_INDICATOR_SQL, DIMENSION_SQL, silver_sql
@@ -136,7 +138,10 @@ def test_cloud_checks_agree_with_the_local_report(spark, name):
     if not os.path.isdir(folder):
         pytest.skip(f"no {name} tables")
     report = {(r.name, r.table): r.observed for r in catalog.quality_report(spark, folder).collect()}
-    cloud = {r.check_name: r for r in catalog.cloud_quality_checks(spark, folder).collect()}
+    results = RunFolder.create(spark, "cycle-checks").path("results")
+    with pytest.raises(CycleFailed):  # the sample tables fail critical checks
+        catalog.cloud_quality_checks(spark, folder, results)
+    cloud = {r.check_name: r for r in spark.read.parquet(results).collect()}
     assert len(cloud) == 7 and {r.severity for r in cloud.values()} == {"critical"}
     same = {
         "municipio_unique_key": ("unique_key", "municipio"),
