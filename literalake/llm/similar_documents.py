@@ -18,6 +18,7 @@ components link; the tree then sees only documents that are still apart.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,16 +136,17 @@ def _signature(s: np.ndarray) -> np.int64:
 def _still_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows under an n-gram that unites several components, each with the row before it if that may link.
 
-    Expects rows sorted by key, n and id.
+    Expects rows sorted by key.
     """
     for run in key_runs(batches, "key"):
         key, n, ids, part = (run.column(c).to_numpy() for c in ("key", "n", "id", "component"))
+        sizes_allow = 100 * np.minimum(n[1:], n[:-1]) >= THRESHOLD * np.maximum(n[1:], n[:-1])
         starts = run_starts(key)
         sizes = np.diff(np.append(starts, len(key)))
         several = np.minimum.reduceat(part, starts) != np.maximum.reduceat(part, starts)
         keep = np.repeat(several, sizes)
         near = np.zeros(len(key), bool)
-        near[1:] = (key[1:] == key[:-1]) & (part[1:] != part[:-1]) & (100 * n[:-1] >= THRESHOLD * n[1:])
+        near[1:] = (key[1:] == key[:-1]) & (part[1:] != part[:-1]) & sizes_allow
         before = pa.array(np.concatenate([[0], ids[:-1]])[keep], pa.int64(), mask=~near[keep])
         yield pa.RecordBatch.from_arrays([*(pa.array(v[keep]) for v in (key, n, ids, part)), before], ["key", "n", "id", "component", "before"])
 
@@ -214,8 +216,11 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame) -> DataFram
     return stored(_sides(pairs, sets, "grams").mapInArrow(_linked, "a long, b long"), "links")
 
 
-def _by_key(rows: DataFrame) -> DataFrame:
-    return rows.repartition("key").sortWithinPartitions("key", "n", "id")
+def _apart(rows: DataFrame, turn: int) -> DataFrame:
+    """:func:`_still_apart` with the documents under each n-gram in an order of its own every ``turn``."""
+    schema = "key long, n long, id long, component long, before long"
+    ordered = rows.withColumn("order", F.xxhash64("id", F.lit(turn))).repartition("key").sortWithinPartitions("key", "order")
+    return stored(ordered.mapInArrow(_still_apart, schema), "apart")
 
 
 def _postings(profiles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -235,24 +240,23 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     profiles = stored(_profiles(texts, _frequencies(texts)), "profiles")
     groups = profiles.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
-    schema = "key long, n long, id long, component long, before long"
-    apart = stored(_by_key(_postings(profiles, groups)).mapInArrow(_still_apart, schema), "apart")
+    apart = _apart(_postings(profiles, groups), 0)
     release_shuffles(apart)
     points, links, known = profiles.select("id", "point"), None, 0
-    while True:
+    for turn in itertools.count(1):
         votes = apart.where("before IS NOT NULL").groupBy("id", "before").agg(F.count(F.lit(1)).alias("n"))
         likely = votes.groupBy("id").agg(F.max_by("before", F.struct("n", "before")).alias("a")).select("a", F.col("id").alias("b"))
         new = _verified(likely, points, texts)
         links = new if links is None else links.unionByName(new)
         more = new.count()
-        if more <= known / 10:
+        if more <= known / 50:
             break
         known += more
         parts = components(links)
         now = apart.drop("component", "before").join(parts.withColumnRenamed("node", "id"), "id", "left")
         now = now.select("key", "n", "id", F.coalesce("component", "id").alias("component"))
-        apart = stored(_by_key(now).mapInArrow(_still_apart, schema), "apart")
-    indexed = _by_key(apart.drop("before").join(points, "id"))
+        apart = _apart(now, turn)
+    indexed = apart.drop("before").join(points, "id").repartition("key").sortWithinPartitions("key", "n", "id")
     rest = _verified(indexed.mapInArrow(_boxes, "a long, b long").distinct(), points, texts)
     parts = components(links.unionByName(rest))
 
