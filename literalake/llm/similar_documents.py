@@ -37,6 +37,8 @@ SLOT_BITS = 20
 _SLICES = 64
 #: Groups of n-grams that a point counts, and points in a box.
 GROUPS, LEAF = 64, 64
+#: Finer groups for single pairs, counted in one byte each.
+FINE = 512
 _REMEMBERED = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -117,11 +119,11 @@ def _profiles(docs: DataFrame, scale: np.ndarray) -> DataFrame:
             lengths = np.cumsum([0, *map(len, prefixes)])
             keys = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64)))
             signs = [pa.array([int(f(s)) for s in sets], pa.int64()) for f in (_signature, lambda s: _signature(_mixed(s)))]
-            points = pa.array([_point(s).tobytes() for s in sets], pa.binary())
+            points, fine = (pa.array([f(s).tobytes() for s in sets], pa.binary()) for f in (_point, _fine_point))
             sizes = pa.array(list(map(len, sets)), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, sizes, *signs, points, keys], ["id", "n", "s1", "s2", "point", "keys"])
+            yield pa.RecordBatch.from_arrays([ids, sizes, *signs, points, fine, keys], ["id", "n", "s1", "s2", "point", "fine", "keys"])
 
-    return docs.mapInArrow(profiled, "id long, n long, s1 long, s2 long, point binary, keys array<long>")
+    return docs.mapInArrow(profiled, "id long, n long, s1 long, s2 long, point binary, fine binary, keys array<long>")
 
 
 def _point(s: np.ndarray) -> np.ndarray:
@@ -181,11 +183,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "grams"])
 
 
+def _fine_point(s: np.ndarray) -> np.ndarray:
+    """Counts per fine group up to 255, then as four bytes how many n-grams those leave out."""
+    counts = np.bincount((s // np.uint64(GROUPS) % np.uint64(FINE)).astype(np.int64), minlength=FINE)
+    capped = np.minimum(counts, 255).astype(np.uint8)
+    return np.append(capped, np.array([len(s) - int(capped.sum())], "<u4").view(np.uint8))
+
+
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose points leave room for a link: the summed minima bound the overlap."""
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for c in ("x", "y"))
-        may = (100 + THRESHOLD) * np.minimum(x, y).sum(axis=1) >= THRESHOLD * (x.sum(axis=1) + y.sum(axis=1))
+        if not batch.num_rows:
+            continue
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE + 4) for c in ("x", "y"))
+        over = [np.ascontiguousarray(v[:, FINE:]).view("<u4")[:, 0].astype(np.int64) for v in (x, y)]
+        x, y = x[:, :FINE], y[:, :FINE]
+        sizes = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64) + over[0] + over[1]
+        shared = np.minimum(x, y).sum(axis=1, dtype=np.int64) + np.minimum(*over)
+        may = (100 + THRESHOLD) * shared >= THRESHOLD * sizes
         yield batch.select(["a", "b"]).filter(pa.array(may))
 
 
@@ -210,7 +225,7 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame) -> DataFram
 
     Full sets are made only for documents of pairs that their points leave possible.
     """
-    pairs = stored(_sides(pairs, points, "point").mapInArrow(_possible, "a long, b long"), "pairs")
+    pairs = stored(_sides(pairs, points, "fine").mapInArrow(_possible, "a long, b long"), "pairs")
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
     sets = stored(texts.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, grams binary"), "sets")
     return stored(_sides(pairs, sets, "grams").mapInArrow(_linked, "a long, b long"), "links")
@@ -242,7 +257,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = profiles.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
     apart = _apart(_postings(profiles, groups), 0)
     release_shuffles(apart)
-    points, links, known = profiles.select("id", "point"), None, 0
+    points, links, known = profiles.select("id", "point", "fine"), None, 0
     for turn in itertools.count(1):
         votes = apart.where("before IS NOT NULL").groupBy("id", "before").agg(F.count(F.lit(1)).alias("n"))
         likely = votes.groupBy("id").agg(F.max_by("before", F.struct("n", "before")).alias("a")).select("a", F.col("id").alias("b"))
@@ -256,7 +271,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         now = apart.drop("component", "before").join(parts.withColumnRenamed("node", "id"), "id", "left")
         now = now.select("key", "n", "id", F.coalesce("component", "id").alias("component"))
         apart = _apart(now, turn)
-    indexed = apart.drop("before").join(points, "id").repartition("key").sortWithinPartitions("key", "n", "id")
+    indexed = apart.drop("before").join(points.drop("fine"), "id").repartition("key").sortWithinPartitions("key", "n", "id")
     rest = _verified(indexed.mapInArrow(_boxes, "a long, b long").distinct(), points, texts)
     parts = components(links.unionByName(rest))
 
