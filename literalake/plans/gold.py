@@ -1,6 +1,6 @@
 """Gold: denormalised indicator products built from Silver.
 
-Dimension lookups are broadcast once their size is proven small, so the fact side is
+Dimensions stay below Spark's broadcast threshold, so the fact side is
 never shuffled for them; aggregations group before joining the directory.
 """
 

@@ -188,7 +188,7 @@ def new_runs(bronze: DataFrame, previous: DataFrame) -> DataFrame:
     """Bronze rows of runs the previous Silver build has not seen.
 
     A run is identified by (_ingested_at, _run_id); the set of seen runs is one small
-    row per run, so the anti join is broadcast once its size is proven small.
+    row per run, so Spark broadcasts it for the anti join.
     """
     seen = previous.select("_ingested_at", "_run_id").distinct()
     return bronze.join(seen, ["_ingested_at", "_run_id"], "left_anti")
