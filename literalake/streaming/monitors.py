@@ -105,6 +105,11 @@ def dedup_events_by_id(accepted: DataFrame) -> DataFrame:
     return agg.select("event_id", F.col("__first.received_at").alias("received_at"), F.col("__first.line").alias("line"), "deliveries")
 
 
+def utc_day(instant: str) -> F.Column:
+    """The UTC date of an instant, whatever zone the session shows times in."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
+
+
 def latency_seconds() -> F.Column:
     return (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_ts"))) / F.lit(1_000_000.0)
 
@@ -115,7 +120,7 @@ def stream_latency_daily(accepted: DataFrame, objective_s: float = LATENCY_OBJEC
     P95 comes from a mergeable quantile sketch (``percentile_approx``), so a busy day
     never has to be held in one task.
     """
-    lat = accepted.select(F.to_date("received_at").alias("arrival_day"), latency_seconds().alias("latency"))
+    lat = accepted.select(utc_day("received_at").alias("arrival_day"), latency_seconds().alias("latency"))
     agg = lat.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("latency", 0.95, accuracy).alias("p95_latency_s"),
@@ -140,7 +145,7 @@ def hourly_event_counts(accepted: DataFrame) -> DataFrame:
 def dead_letter_summary(judged: DataFrame) -> DataFrame:
     """Rejected lines per UTC arrival day and reason."""
     rejected = judged.where(F.col("reason").isNotNull())
-    return rejected.groupBy(F.to_date("received_at").alias("arrival_day"), "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return rejected.groupBy(utc_day("received_at").alias("arrival_day"), "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
 def stream_backlog(lines: DataFrame, limit: int = BACKLOG_LIMIT, window: str = BACKLOG_WINDOW) -> DataFrame:

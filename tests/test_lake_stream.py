@@ -282,3 +282,14 @@ def test_landed_events_before_the_first_one_are_none(spark, workdir):
     from literalake.streaming.ingest import read_landed_events
 
     assert read_landed_events(spark, f"{workdir}/nothing-yet").count() == 0
+
+
+def test_arrival_days_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        rows = spark.sql("SELECT timestamp'2025-03-02 01:00:00Z' AS t UNION ALL SELECT timestamp'1969-12-31 23:00:00Z'")
+        days = {str(r.d) for r in rows.select(M.utc_day("t").alias("d")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == {"2025-03-02", "1969-12-31"}
