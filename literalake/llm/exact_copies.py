@@ -43,8 +43,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     while True:
         cut = rest.withColumn("slice", F.substring("rest", 1, width)).withColumn("rest", F.substring("rest", width + 1, _ALL))
         sizes = cut.groupBy("group", "path", "slice").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).where("size > 1")
-        # Written down, so that few groups can be sent to the texts, and a crowded one can be split among tasks.
-        split = cut.join(stored(sizes, "sizes"), ["group", "path", "slice"], "left").select(
+        # The groups grow with the documents, so they meet in a merge join at every size. They are written down
+        # first, since Spark can then split a crowded group among tasks.
+        split = cut.join(stored(sizes, "sizes").hint("merge"), ["group", "path", "slice"], "left").select(
             "id", "chars", "sha", F.coalesce("size", F.lit(1)).alias("size"), F.coalesce(F.col("first").cast("long"), F.lit(-1)).alias("group"),
             F.xxhash64("path", "slice").alias("path"), F.when(F.col("size").isNotNull() & (F.octet_length("rest") > 0), F.col("rest")).alias("rest"),
         )
