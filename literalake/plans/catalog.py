@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from literalake.operators.ordering import cap_rows
+from literalake.plans import comparisons as C
 from literalake.plans import gold as G
 from literalake.plans import jobs as J
 from literalake.plans import literacy as L
@@ -196,6 +197,30 @@ def status_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return G.status_by_state(_indicator(spark, folder))
 
 
+def compare_snapshot_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch table and run: keys added, removed, changed and unchanged since the run before."""
+    return C.compare_snapshot_runs(_sources(spark, folder, *[c.name for c in L.BATCH_CONTRACTS]))
+
+
+def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """City indicator rows that the newest snapshot run changed or added, with their values before and after."""
+    src = _sources(spark, folder, "municipio", "meta_alfabetizacao_municipio")
+    dim = _silver(spark, folder, "dim_municipio")
+    return C.indicator_revisions(src["municipio"], src["meta_alfabetizacao_municipio"], dim, J.utc_now())
+
+
+def weighted_student_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipal literacy rates estimated from weighted student records, beside the published ones."""
+    s = _silver_set(spark, folder, "alunos", "municipio")
+    return C.weighted_student_rates(s["alunos"], s["municipio"])
+
+
+def pace_to_2030(spark: SparkSession, folder: str) -> DataFrame:
+    """Which municipalities reach their 2030 target if they keep their yearly pace."""
+    s = _silver_set(spark, folder, "municipio", "meta_alfabetizacao_municipio", "dim_municipio")
+    return C.pace_to_goal(s["municipio"], s["meta_alfabetizacao_municipio"], s["dim_municipio"])
+
+
 def latest_target_row(spark: SparkSession, folder: str) -> DataFrame:
     """Current target row per municipality and network (newest year, no back-filling)."""
     return G.latest_target_row(_silver_set(spark, folder, "meta_alfabetizacao_municipio")["meta_alfabetizacao_municipio"])
