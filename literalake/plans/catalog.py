@@ -522,6 +522,5 @@ def stream_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per snapshot day, whether Gold could be published by 06:00 UTC."""
-    names = ("uf", "municipio", "alunos")
-    return P.batch_freshness(_sources(spark, folder, *names))
+    """Per cycle day, whether Gold was published by 06:00 UTC, and whether 99% of days were on time."""
+    return P.batch_freshness(_sources(spark, folder, "execucoes_ciclo")["execucoes_ciclo"])

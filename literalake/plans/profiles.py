@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from literalake.functions.numbers import is_plain_number
@@ -62,25 +62,28 @@ def unparsable_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.where(F.col("unparsable") > 0)
 
 
-def batch_freshness(tables: Mapping[str, DataFrame], deadline: dt.time = FRESHNESS_DEADLINE, share: float = FRESHNESS_SHARE) -> DataFrame:
-    """Per UTC snapshot day: when its last batch table landed and whether Gold could be out by the deadline.
+def batch_freshness(log: DataFrame, deadline: dt.time = FRESHNESS_DEADLINE, share: float = FRESHNESS_SHARE) -> DataFrame:
+    """Per cycle day: when Gold was published, whether by ``deadline`` (UTC), and whether ``share`` of all days were on time.
 
-    A day is on time when every snapshot landed that day arrived by ``deadline``; the
-    objective holds when the on-time share over all days reaches ``share``.
+    ``log`` has a row per attempt of a job of the daily cycle. Gold is published when an
+    export succeeds that began after every Gold table had been built for that day. Days
+    without such an export are missed, also those the log does not mention between its
+    first and last day. A success whose end was not logged proves no time and is left out.
     """
-    runs = None
-    for name, df in tables.items():
-        r = df.groupBy("_run_id", "_ingested_at").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "_run_id", "_ingested_at")
-        runs = r if runs is None else runs.unionByName(r)
+    ended = log.where((F.col("state") == "SUCCEEDED") & F.col("finished_at").isNotNull())
+    tables = ended.where(F.col("job").isin([f"gold_{t}" for t in L.GOLD_TABLES]))
+    tables = tables.groupBy("cycle_day", "job").agg(F.min("finished_at").alias("built"))
+    ready = tables.groupBy("cycle_day").agg(F.max("built").alias("gold_built_at"), F.count(F.lit(1)).alias("tables"))
+    ready = ready.where(F.col("tables") == len(L.GOLD_TABLES)).drop("tables")
+    exports = ended.where(F.col("job") == "export_gold_parquet").join(ready, "cycle_day").where("started_at >= gold_built_at")
+    published = exports.groupBy("cycle_day").agg(F.min("finished_at").alias("published_at"))
+    days = log.agg(F.min("cycle_day").alias("a"), F.max("cycle_day").alias("b")).where("a IS NOT NULL")
+    days = days.select(F.explode(F.sequence("a", "b")).alias("cycle_day"))
+
     seconds = deadline.hour * 3600 + deadline.minute * 60 + deadline.second
-    day = runs.groupBy(F.to_date("_ingested_at").alias("snapshot_day")).agg(
-        F.count_distinct("_run_id").alias("runs"),
-        F.count_distinct("table_name").alias("tables"),
-        F.max("_ingested_at").alias("last_landed_at"),
-    )
-    late = F.unix_seconds("last_landed_at") - F.unix_seconds(F.col("snapshot_day").cast("timestamp")) > F.lit(seconds)
-    day = day.withColumn("on_time", ~late)
-    # One row per snapshot day; the share over all days is a single scalar.
-    overall = day.agg(F.avg(F.col("on_time").cast("double"))).first()[0]
-    day = day.withColumn("on_time_share", F.lit(overall).cast("double"))
-    return day.withColumn("objective_met", F.col("on_time_share") >= F.lit(share))
+    due = (F.unix_date("cycle_day").cast("long") * 86_400 + seconds) * 1_000_000
+    judged = days.join(ready, "cycle_day", "left").join(published, "cycle_day", "left")
+    judged = judged.withColumn("on_time", F.coalesce(F.unix_micros("published_at") <= due, F.lit(False)))
+    # One row per day of the log, so the share over all of them fits one task.
+    judged = judged.withColumn("on_time_share", F.avg(F.col("on_time").cast("double")).over(Window.partitionBy()))
+    return judged.withColumn("objective_met", F.col("on_time_share") >= share)

@@ -151,13 +151,15 @@ def dead_letter_summary(judged: DataFrame) -> DataFrame:
 def stream_backlog(lines: DataFrame, limit: int = BACKLOG_LIMIT, window: str = BACKLOG_WINDOW) -> DataFrame:
     """Messages published but not yet delivered, at the end of each five-minute window.
 
-    Every accepted event adds one to the backlog from its event time until its arrival.
-    Deltas are summed per window first (a grouped aggregate), then a two-level prefix sum
-    runs: within each day (a window partitioned by day) plus the net change of all
-    earlier days (a prefix over one row per day). No step holds more than a day of
-    windows in one task. ``alert`` marks windows whose closing backlog exceeds ``limit``.
+    Every accepted event adds one to the backlog from its event time until its first
+    arrival; redeliveries add nothing. Deltas are summed per window first (a grouped
+    aggregate), then a two-level prefix sum runs: within each day (a window partitioned by
+    day) plus the net change of all earlier days (a prefix over one row per day). No step
+    holds more than a day of windows in one task. ``alert`` marks windows whose closing
+    backlog exceeds ``limit``. Windows without traffic have a row while such an alert stands.
     """
-    accepted = E.accepted_events(lines).select("event_ts", "received_at")
+    first = F.min(F.struct("received_at", "event_ts")).alias("first")
+    accepted = E.accepted_events(lines).groupBy("event_id").agg(first).select("first.*")
     published = accepted.select(F.window("event_ts", window).end.alias("window_end"), F.lit(1).alias("published"), F.lit(0).alias("delivered"))
     delivered = accepted.select(F.window("received_at", window).end.alias("window_end"), F.lit(0).alias("published"), F.lit(1).alias("delivered"))
     per_window = (
@@ -166,17 +168,26 @@ def stream_backlog(lines: DataFrame, limit: int = BACKLOG_LIMIT, window: str = B
         .agg(F.sum("published").cast("long").alias("published"), F.sum("delivered").cast("long").alias("delivered"))
         .withColumns({"__day": F.to_date("window_end"), "__net": F.col("published") - F.col("delivered")})
     )
-    days = per_window.groupBy("__day").agg(F.sum("__net").alias("__day_net"))
-    before = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select("__day", F.coalesce(F.sum("__day_net").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy("__day").orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_window.withColumn("__running", F.sum("__net").over(within)).join(offsets, "__day")
-    out = running.withColumn("backlog", (F.col("__offset") + F.col("__running")).cast("long"))
+    days = per_window.groupBy("__day").agg(F.sum("__net").alias("__day_net"), F.min("window_end").alias("__opens"))
+    by_day = Window.orderBy("__day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(
+        "__day", F.coalesce(F.sum("__day_net").over(before), F.lit(0)).alias("__offset"), F.lead("__opens").over(by_day).alias("__next_day")
+    )
+    in_day = Window.partitionBy("__day").orderBy("window_end")
+    within = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_window.withColumns({"__running": F.sum("__net").over(within), "__next": F.lead("window_end").over(in_day)}).join(offsets, "__day")
+    out = running.withColumn("backlog", (F.col("__offset") + F.col("__running")).cast("long")).withColumn("alert", F.col("backlog") > F.lit(limit))
+    length = F.expr(f"INTERVAL {window}")
+    resumes = F.coalesce("__next", "__next_day")
+    standing = F.when(F.col("alert") & resumes.isNotNull(), F.sequence("window_end", resumes - length, length))
+    out = out.withColumn("__end", F.explode(F.coalesce(standing, F.array("window_end"))))
+    traffic = F.col("__end") == F.col("window_end")
     return out.select(
-        (F.col("window_end") - F.expr(f"INTERVAL {window}")).alias("window_start"),
-        "window_end",
-        "published",
-        "delivered",
+        (F.col("__end") - length).alias("window_start"),
+        F.col("__end").alias("window_end"),
+        F.when(traffic, F.col("published")).otherwise(0).alias("published"),
+        F.when(traffic, F.col("delivered")).otherwise(0).alias("delivered"),
         "backlog",
-        (F.col("backlog") > F.lit(limit)).alias("alert"),
+        "alert",
     )

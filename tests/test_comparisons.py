@@ -1,4 +1,4 @@
-"""Comparisons between runs, with student records and with the 2030 targets, on rows made up for the tests."""
+"""Comparisons between runs, with student records and with the 2030 targets, and Gold freshness, on rows made up for the tests."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from literalake.plans import comparisons as C
 from literalake.plans import literacy as L
+from literalake.plans.profiles import batch_freshness
 from literalake.plans.silver import silver_table
 
 NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -69,3 +70,19 @@ def test_pace_projects_first_to_last_year(spark):
     one, two = C.pace_to_goal(results, targets, directory(spark)).orderBy("id_municipio").collect()
     assert tuple(one) == ("0000001", "Um", "SP", "2 ano", "Publica", 2023, 50.0, 2025, 54.0, 2.0, 64.0, 64.0, True)
     assert tuple(two)[5:] == (2025, 40.0, 2025, 40.0, None, None, None, None)
+
+
+def test_gold_is_late_without_an_export_after_all_tables(spark):
+    def attempts(day, hour, export, skip=None):
+        at = dt.datetime(2025, 1, day, hour, tzinfo=dt.timezone.utc)
+        rows = [(at.date(), f"gold_{t}", at, at + dt.timedelta(minutes=10), "FAILED" if t == skip else "SUCCEEDED") for t in L.GOLD_TABLES]
+        start = at + dt.timedelta(minutes=export)
+        return [*rows, (at.date(), "export_gold_parquet", start, start + dt.timedelta(minutes=30), "SUCCEEDED")]
+
+    # Day 1 is on time to the minute, 2 lacks a table, 3 has no rows, 4 exports too early, 5 is late.
+    rows = attempts(1, 5, 30) + attempts(2, 4, 30, "resumo_uf") + attempts(4, 4, 5) + attempts(5, 6, 10)
+    log = spark.createDataFrame(rows, "cycle_day date, job string, started_at timestamp, finished_at timestamp, state string")
+    found = batch_freshness(log, share=0.2).orderBy("cycle_day").collect()
+    assert [r.on_time for r in found] == [True, False, False, False, False]
+    assert [r.published_at is None for r in found] == [False, True, True, True, False]
+    assert found[0].on_time_share == 0.2 and found[0].objective_met

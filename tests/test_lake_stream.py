@@ -178,7 +178,7 @@ def test_backlog_equals_a_running_count(spark):
         ts = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
         delay = dt.timedelta(days=1) if h == 30 else dt.timedelta(minutes=30)
         line = event(1).replace("2025-03-01T10:00:01Z", ts.strftime("%Y-%m-%dT%H:%M:%SZ"))
-        items.append((ts + delay, "f", line))
+        items.append((ts + delay, "f", json.dumps(json.loads(line) | {"event_id": f"made-up-{h}"})))
     df = spark.createDataFrame(items, "received_at timestamp, inbox_file string, line string")
     rows = M.stream_backlog(df).collect()
     stamps = [(it[0], dt.datetime.fromisoformat(json.loads(it[2])["event_ts"].replace("Z", "+00:00"))) for it in items]
@@ -188,6 +188,17 @@ def test_backlog_equals_a_running_count(spark):
         assert r.backlog == want
 
 
+def test_backlog_counts_redeliveries_once_and_keeps_alerting_through_quiet_windows(spark):
+    # Made-up events: two published at 10:00, delivered the next day, one of them twice.
+    day = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
+    items = [(day, "f", event(1)), (day, "f", event(2)), (day + dt.timedelta(hours=1), "g", event(2))]
+    df = spark.createDataFrame(items, "received_at timestamp, inbox_file string, line string")
+    rows = M.stream_backlog(df, limit=1).orderBy("window_end").collect()
+    assert sum(r.published for r in rows) == sum(r.delivered for r in rows) == 2
+    assert len(rows) == 14 * 12 + 1 and [r.alert for r in rows] == [True] * (14 * 12) + [False]
+    assert {(b.window_end - a.window_end).seconds for a, b in zip(rows, rows[1:])} == {300}
+
+
 def test_text_inbox_files_are_consumed_once(spark):
     from literalake.streaming.ingest import text_inbox_stream
 
