@@ -23,44 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from literalake.llm.stretches import StretchHashes
 from literalake.llm.tables import release_shuffles, run_starts, stored, text_or_empty
 
 LENGTH, GRAM = 50, 20
 #: Bytes of a text that are ranked at once; longer texts are taken piece by piece.
 BLOCK = 1 << 20
-_ODD = 0xD6E8FEB86659FD93
-_INVERSE = pow(_ODD, -1, 1 << 64)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-class _Ranks:
-    """Hashes of any stretch of a text in constant time, from running sums."""
-
-    up, down = _powers(_ODD, 1 << 12), _powers(_INVERSE, 1 << 12)
-
-    def __init__(self, data: np.ndarray):
-        n = len(data) + 1
-        if len(_Ranks.up) < n:
-            _Ranks.up, _Ranks.down = _powers(_ODD, 2 * n), _powers(_INVERSE, 2 * n)
-        self.sums = np.zeros(n, np.uint64)
-        np.cumsum(_BYTES[data] * self.up[: n - 1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
-        h = (self.sums[end] - self.sums[start]) * self.down[start]
-        h = (h ^ (h >> np.uint64(32))) * _MIX
-        return h ^ (h >> np.uint64(29))
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Rank, surroundings, first window and number of windows of every position that stands for some."""
-    ranks, windows = _Ranks(data), len(data) - length + 1
+    ranks, windows = StretchHashes(data), len(data) - length + 1
     gram = ranks.of(slice(0, len(data) - GRAM + 1), slice(GRAM, len(data) + 1))
     width, span = length - GRAM + 1, 1
     least = np.arange(len(gram))
@@ -151,7 +124,7 @@ def _windows(length: int):
                     own = place[(place >> 20) // BLOCK * BLOCK == at]
                     first, count = (own >> 20) - at, (own & (BLOCK - 1)) + 1
                     start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    rank = _Ranks(whole[at : at + BLOCK + length - 1]).of(start, start + length)
+                    rank = StretchHashes(whole[at : at + BLOCK + length - 1]).of(start, start + length)
                     columns = [pa.array(rank.view(np.int64)), pa.repeat(doc, len(rank)), pa.array(start + at)]
                     yield pa.RecordBatch.from_arrays(columns, ["rank", "id", "start"])
 

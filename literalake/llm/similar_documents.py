@@ -19,15 +19,16 @@ components link; the tree then sees only documents that are still apart.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from literalake.llm.components import components
+from literalake.llm.stretches import StretchHashes
 from literalake.llm.tables import key_runs, release_shuffles, run_starts, stored, text_or_empty
 
 WORDS = 5
@@ -39,43 +40,51 @@ _SLICES = 64
 GROUPS, LEAF = 64, 64
 #: Finer groups for single pairs, counted in one byte each.
 FINE = 512
-_REMEMBERED = 300_000
+#: Bytes of a text that are hashed at once.
+BLOCK = 1 << 20
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * _MIX
     return h ^ (h >> np.uint64(29))
 
 
-def ngrams(text: str, known: _WordHashes, words: int = WORDS) -> np.ndarray:
+def _word_hashes(text: str) -> np.ndarray:
+    """A hash for every word of ``text``, block by block, so that long texts need little memory."""
+    raw, at, found = text.encode("utf-8", "replace").lower(), 0, [np.empty(0, np.uint64)]
+    while at < len(raw):
+        gap = _SPACE.search(raw, at + BLOCK)
+        end = gap.end() if gap else len(raw)
+        data = np.frombuffer(raw, np.uint8, end - at, at)
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        found.append(StretchHashes(data).of(edges[::2], edges[1::2]))
+        at = end
+    return np.concatenate(found)
+
+
+def ngrams(text: str, words: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams of ``text``; of the whole sequence if it has fewer words."""
-    if len(known) > _REMEMBERED:
-        known.clear()
-    tokens = text.encode("utf-8", "replace").lower().split()
-    if not tokens:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
+    h = _word_hashes(text)
+    if not len(h):
+        return h
     size = min(words, len(h))
     out = np.full(len(h) - size + 1, size, np.uint64)
     for k in range(size):
         out = out * _ODD + h[k : len(h) - size + 1 + k]
-    return np.unique(_mixed(out))
+    out = np.sort(_mixed(out))
+    return out[run_starts(out)]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    known = _WordHashes()
     for batch in batches:
         for k in range(0, batch.num_rows, 200):
             rows = batch.slice(k, 200)
-            yield rows.column(0), [ngrams(t, known) for t in rows.column(1).to_pylist()]
+            yield rows.column(0), [ngrams(t) for t in rows.column(1).to_pylist()]
 
 
 def _frequencies(docs: DataFrame) -> np.ndarray:
