@@ -178,7 +178,7 @@ def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         break
                     if (100 + THRESHOLD) * int(np.minimum(tops[x], tops[y]).sum()) < THRESHOLD * (n[i] + n[k]):
                         continue
-                    shared = np.minimum(points[i:j, None], points[None, k:m]).sum(axis=2)
+                    shared = np.minimum(points[i:j, None], points[None, k:m]).sum(axis=2, dtype=np.uint32)
                     may = (100 + THRESHOLD) * shared.astype(np.int64) >= THRESHOLD * (n[i:j, None] + n[None, k:m])
                     left, right = np.nonzero(may & (part[i:j, None] != part[None, k:m]))
                     found.append(np.stack([ids[i + left], ids[k + right]]))
