@@ -148,6 +148,29 @@ def test_near_vectors_count_links_and_copies(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(41, 47))
 
 
+def test_passes_over_vectors_grow_with_the_table_and_its_crowding():
+    needed = [near_vectors.passes_needed(10**k) for k in range(8)]
+    assert needed == sorted(needed) and needed[3] == near_vectors.PASSES < needed[5] < needed[7]
+    assert near_vectors.passes_needed(10**5, spread=0.5) > needed[5]
+
+
+def test_near_vectors_meet_across_partition_borders(spark, monkeypatch):
+    # With a single pass, only windows that cross the borders can bring all of these equal directions together.
+    monkeypatch.setattr(near_vectors, "PASSES", 1)
+    monkeypatch.setattr(near_vectors, "passes_needed", lambda count, spread: 1)
+    rows = [(k, [1.0, 1.0 + k / 10_000, 1.0]) for k in range(400)]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for partitions in (5, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = near_vectors.near_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+            assert {(r.component_id, r.n_links) for r in found} == {(0, 399)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_main_text_drops_furniture_and_repeated_branches(spark):
     page = "<head><title>T</title></head><nav>Menu</nav><div class='teaser'>Same on all</div><div><h1>A &amp; {0}</h1><p>Text <b>of</b>\n {0}<p>More{0}</div><footer>F</footer>"
     rows = [(k, "http://a.example/x", page.format(k)) for k in range(12)] + [(20, None, None), (21, "", "<p>one<script>no</script> two<!-- x")]
