@@ -149,34 +149,36 @@ def _chunks(frames: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFra
     """Long texts in chunks whose borders stand at cuts; a chunk without any is as long as its stretch."""
     for frame in frames:
         rows = []
-        for key, text in zip(frame.id, frame.text):
+        for row, key, text in zip(frame.row, frame.id, frame.text):
             text = SPACE + text.replace(" ", SPACE)
             cuts = codec(model).cuts(text)
             borders = np.unique(cuts[np.minimum(np.searchsorted(cuts, np.arange(0, len(text) + CHUNK, CHUNK)), len(cuts) - 1)]).tolist()
-            rows += [(key, k, text[a:b]) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
-        yield pd.DataFrame(rows, columns=["id", "chunk", "text"])
+            rows += [(row, key, k, text[a:b]) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
+        yield pd.DataFrame(rows, columns=["row", "id", "chunk", "text"])
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per chunk of a text: id, chunk (from 0) and ids, equal to the library's for the whole text.
+    """One row per chunk of a text: row, id, chunk (from 0) and ids, equal to the library's for the whole text.
 
     ``model`` is the content of a byte-pair model file. Only texts over ``CHUNK`` letters have
     several chunks, which then spread over the tasks. Null and empty texts have one chunk
-    without ids. Rows may repeat if they are short; long texts need an id of their own.
+    without ids. ``row`` numbers the input rows, so ids may repeat or be null.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    short = rows.where(F.char_length("text") < CHUNK).select("id", F.lit(0).alias("chunk"), F.concat(F.when(F.col("text") != "", SPACE).otherwise(""), F.replace("text", F.lit(" "), F.lit(SPACE))).alias("text"))
-    long = rows.where(F.char_length("text") >= CHUNK).mapInPandas(lambda frames: _chunks(frames, model), f"id {kind}, chunk int, text string")
+    short = rows.where(F.char_length("text") < CHUNK).select("row", "id", F.lit(0).alias("chunk"), F.concat(F.when(F.col("text") != "", SPACE).otherwise(""), F.replace("text", F.lit(" "), F.lit(SPACE))).alias("text"))
+    # Long texts have negative numbers, so the two parts of the table never share one.
+    long = rows.where(F.char_length("text") >= CHUNK).withColumn("row", -1 - F.col("row"))
+    long = long.mapInPandas(lambda frames: _chunks(frames, model), f"row long, id {kind}, chunk int, text string")
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = codec(model)
         for frame in frames:
             ids = [c.encode(t) if len(t) <= CHUNK or len(c.cuts(t)) > 2 else [i for part in scan(c, t) for i in part] for t in frame.text]
-            yield frame[["id", "chunk"]].assign(ids=ids)
+            yield frame[["row", "id", "chunk"]].assign(ids=ids)
 
-    schema = f"id {kind}, chunk int, ids array<int>"
-    both = short.mapInPandas(encoded, schema).unionByName(long.repartition("id", "chunk").mapInPandas(encoded, schema))
+    schema = f"row long, id {kind}, chunk int, ids array<int>"
+    both = short.mapInPandas(encoded, schema).unionByName(long.repartition("row", "chunk").mapInPandas(encoded, schema))
     return both.withColumnRenamed("id", id_col)
 
 
@@ -191,10 +193,10 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFram
         known = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.encode() for i, p in enumerate(map(library.id_to_piece, range(len(library))))]
         for frame in frames:
             text = [b"".join([known[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ") for ids in frame.ids]
-            yield frame[["id", "chunk"]].assign(n=frame.ids.map(len), text=text)
+            yield frame[["row", "id", "chunk"]].assign(n=frame.ids.map(len), text=text)
 
     kind = encoded.schema[id_col].dataType.simpleString()
-    parts = encoded.withColumnRenamed(id_col, "id").mapInPandas(decoded, f"id {kind}, chunk int, n long, text string")
-    whole = parts.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("chunk", "text"))).alias("parts"), F.sum("n").alias("n_tokens"))
+    parts = encoded.withColumnRenamed(id_col, "id").mapInPandas(decoded, f"row long, id {kind}, chunk int, n long, text string")
+    whole = parts.groupBy("row", "id").agg(F.array_sort(F.collect_list(F.struct("chunk", "text"))).alias("parts"), F.sum("n").alias("n_tokens"))
     text = F.array_join(F.transform("parts", lambda p: p["text"]), "")
     return whole.select(F.col("id").alias(id_col), "n_tokens", F.substring(text, 2, 2**31 - 1).alias("text"))

@@ -178,6 +178,13 @@ def test_main_text_drops_furniture_and_repeated_branches(spark):
     assert found[3] == "A & 3 Text of 3 More3" and found[20] == "" and found[21] == "one two"
 
 
+def test_sentence_pieces_of_repeated_and_missing_ids_stay_apart(documents, tokenizers):
+    model = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    rows = [(5, "one"), (5, "two words"), (None, "three"), (None, "four"), (6, "the cat, " * 8_000), (6, "the dog, " * 8_000)]
+    found = sentence_pieces.decode(sentence_pieces.encode(documents(rows), model), model).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, text) for i, text in rows)
+
+
 @pytest.mark.parametrize("operator", [exact_copies.copy_groups, similar_documents.similar_components, repeated_passages.remove_repeats, personal_data.find])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents([])).count() == 0
