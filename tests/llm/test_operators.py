@@ -7,8 +7,10 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from literalake.llm import exact_copies, main_text, near_vectors, packing, personal_data, repeated_passages, sentence_pieces, similar_documents
 from literalake.llm import token_counts, toxicity
 
@@ -185,6 +187,25 @@ def test_sentence_pieces_of_repeated_and_missing_ids_stay_apart(documents, token
     assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, text) for i, text in rows)
 
 
+def test_corpus_stages_judge_rows_whose_ids_repeat_or_are_missing(spark, documents, tmp_path, monkeypatch):
+    def stage(run, rows):
+        return sorted((r.doc_id or 0, r.text) for r in run(spark, documents(rows), str(tmp_path)).collect())
+
+    spark.range(1).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.queries, "toxicity_model", lambda docs, labels: None)
+    score = F.col("text").contains("nasty").cast("double").alias("score")
+    monkeypatch.setattr(corpus_pipeline.toxicity, "score", lambda docs, model, id_col="doc_id": docs.select(id_col, score))
+    assert stage(corpus_pipeline.drop_toxic, [(None, "nasty"), (1, "nasty"), (1, "good"), (None, "fine")]) == [(0, "fine"), (1, "good")]
+
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (3, "x y"), (3, "other")]
+    for run in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert stage(run, rows) == [(3, "other"), (3, "x y"), (7, "a b c d e f")]
+
+    # Addresses made up for the test.
+    rows = [(None, "to a@b.example"), (4, "to c@d.example now"), (4, "plain")]
+    assert stage(corpus_pipeline.redact_personal_data, rows) == [(0, "to [email]"), (4, "plain"), (4, "to [email] now")]
+
+
 @pytest.mark.parametrize("operator", [exact_copies.copy_groups, similar_documents.similar_components, repeated_passages.remove_repeats, personal_data.find])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents([])).count() == 0
