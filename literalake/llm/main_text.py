@@ -3,7 +3,8 @@
 The pages of a host are built from one template. Their DOM trees are merged into one tree
 of presentation nodes (the path of block elements with their classes); the entropy of what
 a node holds over the pages tells content, which differs, from furniture, which repeats.
-Branches of low importance go, as do those that name their purpose, like ``nav``.
+Branches of low importance go, as do those that name their purpose, like ``nav``. Inside an
+``article`` or ``main`` element, less importance is enough.
 """
 
 from __future__ import annotations
@@ -35,12 +36,15 @@ FURNITURE_WORDS = frozenset(
     "consent notice popup modal newsletter subscribe share social related comment comments respond form login search".split()
 )
 ARTICLE = frozenset(("article", "main"))
-#: A branch is judged by its entropy from this many pages on, and goes below this share of the greatest possible.
-LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.2
+#: A branch goes if its entropy is below this share of the greatest possible: inside an article, and elsewhere.
+LEAST_IN_ARTICLE, LEAST_ELSEWHERE = 0.2, 0.5
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Text blocks of a page in order: presentation path, whether named as furniture, whether in an article, text."""
+    """Text blocks of a page in order: presentation path, whether named as furniture, whether in an article, text.
+
+    All blocks of one path agree on the two signs.
+    """
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     parts: list[str] = []
 
@@ -79,31 +83,34 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
 
 
 def _nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What each presentation node of a page holds, as a hash."""
+    """What each presentation node of a page holds, and what the whole page holds, as hashes."""
     for frame in frames:
         rows = []
         for host, page in zip(frame.host, frame.html):
-            held: dict[str, xxhash.xxh3_64] = {}
-            for path, furniture, _, text in blocks(page):
+            held: dict[tuple[str, bool], xxhash.xxh3_64] = {}
+            whole = xxhash.xxh3_64()
+            for path, furniture, article, text in blocks(page):
                 if not furniture:
-                    held.setdefault(path, xxhash.xxh3_64()).update(text)
-            rows += [(host, path, h.intdigest() - (1 << 63)) for path, h in held.items()]
-        yield pd.DataFrame(rows, columns=["host", "path", "content"])
+                    held.setdefault((path, article), xxhash.xxh3_64()).update(text)
+                    whole.update(f"{path}\n{text}\n")
+            rows += [(host, path, article, h.intdigest() - (1 << 63), whole.intdigest() - (1 << 63)) for (path, article), h in held.items()]
+        yield pd.DataFrame(rows, columns=["host", "path", "article", "content", "page"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Pages and importance (0: always the same, 1: always new) of every presentation node of each ``host``."""
-    nodes = pages.mapInPandas(_nodes, "host string, path string, content long")
-    same = nodes.groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n"))
-    tree = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
+    """Pages and importance (0: always the same, 1: always new) of every presentation node of each ``host``.
+
+    Copies of a page count once: what they repeat is no furniture. A node of one page is new.
+    """
+    nodes = pages.mapInPandas(_nodes, "host string, path string, article boolean, content long, page long").distinct()
+    same = nodes.groupBy("host", "path", "article", "content").agg(F.count(F.lit(1)).alias("n"))
+    tree = same.groupBy("host", "path", "article").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
     importance = F.when(F.col("pages") > 1, 1 - F.col("repeated") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
-    return tree.select("host", "path", "pages", importance.alias("importance"))
+    return tree.select("host", "path", "article", "pages", importance.alias("importance"))
 
 
 def _main_text(page: str, unimportant: frozenset[str]) -> str:
     found = [b for b in blocks(page) if not b[1]]
-    if any(b[2] for b in found):
-        found = [b for b in found if b[2]]
     important = [b for b in found if b[0] not in unimportant]
     return " ".join(b[3] for b in important or found)
 
@@ -117,7 +124,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """
     host = F.coalesce(F.lower(F.regexp_extract(text_or_empty(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), text_or_empty(html_col).alias("html"))
-    low = style_tree(rows).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    low = style_tree(rows).where(F.col("importance") < F.when(F.col("article"), LEAST_IN_ARTICLE).otherwise(LEAST_ELSEWHERE))
     low = stored(low.groupBy("host").agg(F.collect_list("path").alias("low")), "branches")
 
     def extracted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -206,6 +206,14 @@ def test_corpus_stages_judge_rows_whose_ids_repeat_or_are_missing(spark, documen
     assert stage(corpus_pipeline.redact_personal_data, rows) == [(0, "to [email]"), (4, "plain"), (4, "to [email] now")]
 
 
+def test_main_text_outside_an_article_outlives_a_repeated_teaser_inside(spark):
+    page = "<body><article><p>Read our offers</article><div><p>Long text {0}</div></body>"
+    rows = [(k, f"http://{'small' if k < 3 else 'large'}.example/{k}", page.format(k)) for k in range(15)]
+    rows += [(20 + k, "http://copies.example/", page.format(0)) for k in range(2)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Long text {k}" for k in range(15)} | {k: "Read our offers Long text 0" for k in (20, 21)}
+
+
 @pytest.mark.parametrize("operator", [exact_copies.copy_groups, similar_documents.similar_components, repeated_passages.remove_repeats, personal_data.find])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents([])).count() == 0
