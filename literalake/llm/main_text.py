@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from literalake.llm.tables import stored, text_or_empty
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)([^<>]*)>|<[!?][^<>]*>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)([^<>]*)>|<[!?][^<>]*>|[^<]+|<",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements inside a line of text; all others begin a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Elements without content.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without text of their own. A head is one, since its end may be left out: what follows belongs to the body.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements and class words that name what is not the article.
 FURNITURE = frozenset("nav header footer aside form button select menu dialog iframe".split())
 FURNITURE_WORDS = frozenset(
@@ -36,6 +36,8 @@ FURNITURE_WORDS = frozenset(
     "consent notice popup modal newsletter subscribe share social related comment comments respond form login search".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements whose class words describe the layout of the page, not a part of it.
+WHOLE = ARTICLE | {"html", "body"}
 #: A branch goes if its entropy is below this share of the greatest possible: inside an article, and elsewhere.
 LEAST_IN_ARTICLE, LEAST_ELSEWHERE = 0.2, 0.5
 
@@ -77,7 +79,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                 stack.pop()
             words = sorted({w for found in _NAMES.findall(m[4]) for w in "".join(found).lower().split()})
             _, path, furniture, article = stack[-1]
-            named = name in FURNITURE and not (article and name == "header") or any(FURNITURE_WORDS & set(re.split(r"[-_]", w)) for w in words)
+            told = name not in WHOLE and any(FURNITURE_WORDS & set(re.split(r"[-_]", w)) for w in words)
+            named = name in FURNITURE and not (article and name == "header") or told
             stack.append((name, f"{path}/{'.'.join([name, *words])}", furniture or named, article or name in ARTICLE))
     yield from flush()
 

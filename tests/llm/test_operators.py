@@ -214,6 +214,18 @@ def test_main_text_outside_an_article_outlives_a_repeated_teaser_inside(spark):
     assert found == {k: f"Long text {k}" for k in range(15)} | {k: "Read our offers Long text 0" for k in (20, 21)}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<html class="has-header"><body class="no-sidebar"><main id="search"><article class="comments-open"><p>Text</article></main></body>',
+        '<head><title>T</title><meta charset="utf-8"><script>"<p>no"</script><body><p>Text</body>',
+        "<head><title>T</title></head><body><header>H</header><p>Text<div class=sidebar>S</div></body>",
+    ],
+)
+def test_layout_words_and_an_open_head_leave_the_text(page):
+    assert [text for _, furniture, _, text in main_text.blocks(page) if not furniture] == ["Text"]
+
+
 @pytest.mark.parametrize("operator", [exact_copies.copy_groups, similar_documents.similar_components, repeated_passages.remove_repeats, personal_data.find])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents([])).count() == 0
