@@ -2,8 +2,9 @@
 
 Two layers of spans. Base spans match a fixed format and pass its check (a card number its
 checksum, an address its range). Besides, a generous generator proposes every number that
-could be a contact or an account, and gradient-boosted trees over its format and the words
-before it decide which of those to redact as well. Everything is DataFrame expressions.
+could be a contact or an account. Those that follow a word for one, like "phone", go as well,
+and gradient-boosted trees learn from them which formats such numbers have, to find the same
+formats without the word. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -31,7 +32,12 @@ CANDIDATE = r"[+(]?[0-9](?:[ ().\/-]{0,2}[0-9]){6,}+"
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 EXTRA = "number"
 #: Words before a number that tell what it is.
-HINTS = r"(?i)(?:phone|tel|mobile|fax|call|card|account|iban|visa|konto|karte|compte|carte|cuenta|tarjeta)[^0-9]{0,8}$"
+HINTS = (
+    r"(?i)(?:(?<!\p{L})(?:tel|fax|call|card|visa|iban|mobile|mobil|handy|carte|compte)(?!\p{L})|"
+    r"(?:phone|account|telefon|teléfono|téléphone|konto|karte|kontonummer|cuenta|tarjeta)(?!\p{L}))[^0-9]{0,12}$"
+)
+#: Such words are taken to stand before at least this share of all personal numbers.
+LEAST_TOLD = 0.2
 
 
 def _digits(hit: Column) -> Column:
@@ -93,7 +99,9 @@ def _hits(docs: DataFrame, id_col: str, text_col: str, patterns: dict[str, str])
 
 
 #: Features of a candidate: each has a few values, so all candidates of a corpus fall into a bounded number of cells.
-FEATURES = ("digits", "signs", "plus", "groups", "hint", "lead")
+FEATURES = ("digits", "signs", "plus", "groups", "lead")
+#: The feature that tells kinds of candidates apart; each kind has its own threshold.
+KIND = FEATURES.index("signs")
 
 
 def _features(hit: Column, before: Column) -> list[Column]:
@@ -104,15 +112,13 @@ def _features(hit: Column, before: Column) -> list[Column]:
         signs.alias("signs"),
         hit.startswith("+").cast("int").alias("plus"),
         F.least(F.size(F.split(hit, "[^0-9]+")), F.lit(6)).alias("groups"),
-        before.rlike(HINTS).cast("int").alias("hint"),
         F.when(before == "", 0).when(before.rlike(r"\s$"), 1).when(before.rlike(r"[\p{L}0-9=_#/-]$"), 2).otherwise(3).alias("lead"),
     ]
 
 
-def _like_base(hit: Column) -> Column:
-    """Whether a candidate is by itself a valid span of some base format: the label that the trees learn."""
-    checks = [hit.rlike(f"^(?:{FORMATS[k]})$") & _valid(F.lit(k), hit) for k in ("ip", "card", "phone")]
-    return reduce(lambda a, b: a | b, checks)
+def _like_base(hit: Column, *kinds: str) -> Column:
+    """Whether a candidate is by itself a valid span of one of these base formats."""
+    return reduce(lambda a, b: a | b, [hit.rlike(f"^(?:{FORMATS[k]})$") & _valid(F.lit(k), hit) for k in kinds])
 
 
 def boost(cells: list[tuple], rounds: int = 20, rate: float = 0.4) -> list[tuple]:
@@ -152,26 +158,36 @@ def boost(cells: list[tuple], rounds: int = 20, rate: float = 0.4) -> list[tuple
     return leaves
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.9) -> tuple[list[tuple], float]:
-    """Trees and the lowest log-odds at which candidates are base spans with this precision.
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.9) -> tuple[list[tuple], dict[int, float]]:
+    """Trees, and for each kind of candidate the lowest log-odds at which they are personal with this precision.
 
-    Counts cover all documents; what reaches the driver is one row per combination of feature
-    values. The threshold is infinite if no cell is that pure.
+    The trees tell numbers that follow a contact or account word from numbers in other
+    contexts; base spans are settled and left out. Since personal numbers often stand without
+    such a word, the share of valid cards and phones that have one tells how many more there
+    are of a format. Counts cover all documents; what reaches the driver is one row per
+    combination of feature values. A kind without a pure format has no threshold.
     """
     hits = _hits(docs, id_col, text_col, {EXTRA: CANDIDATE}).where("hit IS NOT NULL")
-    cells = hits.select(*_features(F.col("hit"), F.col("before")), _like_base(F.col("hit")).cast("int").alias("base"))
-    cells = [tuple(r) for r in cells.groupBy(*FEATURES).agg(F.sum("base"), F.count(F.lit(1))).collect()]
+    hit, told = F.col("hit"), F.col("before").rlike(HINTS).cast("int").alias("told")
+    flags = [(~_like_base(hit, "ip", "card", "phone")).cast("int").alias("open"), _like_base(hit, "card", "phone").cast("int").alias("known")]
+    sums = [F.sum(F.col(a) * F.col(b)) for a, b in (("known", "told"), ("known", "known"), ("open", "told"), ("open", "open"))]
+    rows = [tuple(r) for r in hits.select(*_features(hit, F.col("before")), told, *flags).groupBy(*FEATURES).agg(*sums).collect()]
+    n = len(FEATURES)
+    cells = sorted((*r[:n], *r[-2:]) for r in rows if r[-1])
     if not cells:
-        return [((), 0.0)], math.inf
-    leaves = boost(sorted(cells))
-    ranked = sorted(((_log_odds(leaves, c), c[-2], c[-1]) for c in cells), reverse=True)
-    threshold, good, total = math.inf, 0, 0
-    for value, same in itertools.groupby(ranked, key=lambda r: r[0]):
-        for _, a, b in same:
-            good, total = good + a, total + b
-        if good >= precision * total:
-            threshold = value
-    return leaves, threshold
+        return [((), 0.0)], {}
+    known = sum(r[n + 1] for r in rows)
+    share = max(LEAST_TOLD, sum(r[n] for r in rows) / known) if known else 1.0
+    leaves, thresholds = boost(cells), {}
+    for kind in {c[KIND] for c in cells}:
+        good = total = 0.0
+        ranked = sorted(((_log_odds(leaves, c), c[-2], c[-1]) for c in cells if c[KIND] == kind), reverse=True)
+        for value, same in itertools.groupby(ranked, key=lambda r: r[0]):
+            a, b = (sum(x) for x in list(zip(*same))[1:])
+            good, total = good + min(b, a / share), total + b
+            if good >= precision * total:
+                thresholds[kind] = value
+    return leaves, thresholds
 
 
 def _log_odds(leaves: list[tuple], cell: tuple) -> float:
@@ -189,14 +205,15 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """One row per input row: id and ``spans``, an array of (kind, start, end, start_byte, end_byte, base) in order.
 
     Start and end count code points, ends are exclusive. Kinds come in the order of
-    :data:`FORMATS`, then the numbers that the trees add; those overlap no base span. Null
+    :data:`FORMATS`, then the numbers added for the word before them or by the trees; those overlap no base span. Null
     and empty texts have no spans. Rows may repeat, and other columns are ignored.
     """
-    leaves, threshold = fit(docs, id_col, text_col)
+    leaves, thresholds = fit(docs, id_col, text_col)
     order = [*FORMATS, EXTRA]
     hits = _hits(docs, id_col, text_col, FORMATS | {EXTRA: CANDIDATE})
     judged = hits.withColumns({c: f for c, f in zip(FEATURES, _features(F.col("hit"), F.col("before")))})
-    extra = _log_odds_column(leaves) >= F.lit(threshold - 1e-9)
+    least = F.coalesce(*[F.when(F.col(FEATURES[KIND]) == k, F.lit(t - 1e-9)) for k, t in thresholds.items()], F.lit(math.inf))
+    extra = F.col("before").rlike(HINTS) | (_log_odds_column(leaves) >= least)
     span = F.struct(
         F.array_position(F.array(*map(F.lit, order)), F.col("kind")).cast("int").alias("rank"), "start", "end", "kind", "start_byte", "end_byte"
     )

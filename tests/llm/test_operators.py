@@ -226,6 +226,14 @@ def test_layout_words_and_an_open_head_leave_the_text(page):
     assert [text for _, furniture, _, text in main_text.blocks(page) if not furniture] == ["Text"]
 
 
+def test_personal_numbers_beyond_the_base_formats(documents):
+    # Contacts and numbers made up for the test.
+    texts = [f"phone number: (555) 123-45{k}" for k in range(10, 20)] + [f"ask Ann (555) 987-65{k}" for k in range(10, 12)]
+    texts += ["phone +1 (234) 555-0100", "or +1 (234) 555-0101"] + [f"order {k}3456789 was sent from hotel 7654{k}21" for k in range(10, 20)]
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if not s.base] for r in personal_data.find(documents(list(enumerate(texts)))).collect()}
+    assert found == {k: [text[text.index("(") :]] if k < 12 else [] for k, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("operator", [exact_copies.copy_groups, similar_documents.similar_components, repeated_passages.remove_repeats, personal_data.find])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents([])).count() == 0
