@@ -1,5 +1,3 @@
-import math
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -9,14 +7,6 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 tables (environment variable TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -39,20 +29,3 @@ def spark():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalise_rows(rows, columns):
-    out = [tuple(_norm(r[c]) for c in columns) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), str(x)) for x in t))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 import reference_events as R
-from conftest import data_dir
+from table_data import data_dir
 from literalake.plans import catalog
 
 FOLDERS = ["sf0.01", "odd"]

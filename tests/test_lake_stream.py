@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_data import data_dir
 from literalake.plans import catalog
 from literalake.plans import literacy as L
 from literalake.session import RunFolder

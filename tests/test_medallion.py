@@ -94,7 +94,7 @@ def test_missing_source_fails_before_any_work(spark):
 def test_daily_cycle_twice_on_one_lake_keeps_one_day(spark):
     from pyspark.sql import functions as F
 
-    from conftest import data_dir
+    from table_data import data_dir
 
     folder = os.path.join(data_dir(), "sf0.001")
     lake = RunFolder.create(spark, "daily-twice")

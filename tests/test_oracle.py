@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir, normalise_rows
+from table_data import data_dir, normalise_rows
 from literalake.plans import catalog
 from literalake.plans.oracle import ORACLE_SQL
 

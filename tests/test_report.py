@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir, normalise_rows
+from table_data import data_dir, normalise_rows
 from literalake.plans.medallion import CycleFailed
 from literalake.session import RunFolder
 from literalake.plans import catalog

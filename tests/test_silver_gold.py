@@ -242,7 +242,7 @@ def test_record_quality_keeps_other_runs(spark, workdir):
 def test_incremental_refresh_equals_full_rebuild(spark):
     import os
 
-    from conftest import data_dir
+    from table_data import data_dir
 
     folder = os.path.join(data_dir(), "sf0.01")
     bronze = spark.read.parquet(f"{folder}/municipio.parquet")
