@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from literalake.llm import conversation_repair
 from literalake.llm import exact_copies as copies
-from literalake.llm import packing, personal_data, token_counts, toxicity
+from literalake.llm import packing, personal_data, shards, token_counts, toxicity, vector_codes
 from literalake.llm import main_text as pages
 from literalake.llm import near_vectors as vectors
 from literalake.llm import repeated_passages as repeats
@@ -19,6 +20,7 @@ from literalake.llm import similar_documents as similar
 #: Documents whose id falls on this remainder of :data:`FOLDS` are held out from learning.
 HELD_OUT, FOLDS = 0, 5
 TOKEN_LIMIT = 512
+SHARDS = 24
 
 
 def tokenizer_path(name: str) -> str:
@@ -101,3 +103,24 @@ def encode_sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = Path(tokenizer_path("piece_bpe_32k.model")).read_bytes()
     restored = pieces.decode(pieces.encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), model), model)
     return restored.select("doc_id", "n_tokens", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repair_conversations(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation, the cheapest edits that mend its turns, and a digest of the mended text."""
+    repaired = conversation_repair.repair(turns)
+    digests = conversation_repair.transcript_digests(repaired.turns).select(F.col("conv_id").alias("of"), "sha256")
+    mended = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
+    return repaired.report.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(*repaired.report.columns, mended)
+
+
+def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document among 24 equal ones, its place there, and the shard it would have among 25."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return shards.assign(docs, [1.0] * SHARDS, grown=[1.0] * (SHARDS + 1)).withColumn("law", F.lit("key"))
+
+
+def compress_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 codebook entries, with its error and that of its label."""
+    codes = vector_codes.compress(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    rows = vector_codes.with_label_error(codes.rows.withColumnRenamed("id", "vec_id"))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256"))
