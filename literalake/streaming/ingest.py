@@ -7,12 +7,13 @@ operations:
 * ``on_invalid="quarantine"`` lands valid events, typed, and routes every other line to
   a rejects sink with its payload and reason;
 * ``on_invalid="fail"`` lands all fields as text and stops the query at the first inbox
-  file holding a malformed line, a missing key, or a NULL or repeated event id; files of
-  the same micro-batch that arrived before it are landed first.
+  file holding a malformed line, a missing key, or a NULL or repeated event id. Each inbox
+  file has a folder of its own, and those before the bad one are landed and noted as done.
 
-Output of micro-batch ``n`` goes to ``batch_id=<n>`` folders that a retry overwrites, and
-the checkpoint commits a batch only after its write, so a restart neither loses nor
-duplicates lines.
+Micro-batches take the inbox in order of arrival and are bounded in size, so a long backlog
+never sits in one of them. In quarantine mode, output of micro-batch ``n`` goes to
+``batch_id=<n>`` folders that a retry overwrites. The checkpoint commits a batch only after its
+write, so a restart neither loses nor duplicates lines.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
 from literalake.session import path_exists
 from literalake.streaming import events as E
-from literalake.streaming.monitors import fail_mode_landing, first_failing_batch
+from literalake.streaming.monitors import arrived_before, fail_mode_landing, first_failing_batch
 
 LINE_SCHEMA = T.StructType(
     [
@@ -37,21 +39,26 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+#: Most bytes of inbox files that one micro-batch takes; a larger file is taken alone.
+TRIGGER_BYTES = 4 << 30
+
+
 class InvalidBatchError(RuntimeError):
     """A micro-batch held a line that fail-mode ingest does not accept."""
 
 
+def _bounded(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
+
+
 def line_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Line records landed in ``inbox`` as Parquet, read as a stream with a declared schema."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(inbox)
+    """Line records landed in ``inbox`` as Parquet, oldest files first; a micro-batch takes some files or :data:`TRIGGER_BYTES`."""
+    return _bounded(spark.readStream.schema(LINE_SCHEMA), max_files_per_trigger).parquet(inbox)
 
 
-def text_inbox_stream(spark: SparkSession, inbox: str) -> DataFrame:
+def text_inbox_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw JSONL files dropped in ``inbox``: one record per line, the file's arrival as ``received_at``."""
-    raw = spark.readStream.format("text").load(inbox)
+    raw = _bounded(spark.readStream.format("text"), max_files_per_trigger).load(inbox)
     return raw.select(
         F.col("_metadata.file_modification_time").cast("timestamp").alias("received_at"),
         F.col("_metadata.file_name").alias("inbox_file"),
@@ -92,21 +99,35 @@ def quarantine_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str, s
         judged.unpersist()
 
 
-def fail_batch(batch: DataFrame, batch_id: int, sink: str, stats: IngestStats) -> None:
+DONE_SCHEMA = "batch string, batch_id long"
+
+
+def done_files(spark: SparkSession, done: str) -> DataFrame:
+    """Inbox files that fail-mode ingest has landed, with the micro-batch that did; none before the first."""
+    return spark.read.schema(DONE_SCHEMA).parquet(done) if path_exists(spark, done) else spark.createDataFrame([], DONE_SCHEMA)
+
+
+def fail_batch(batch: DataFrame, batch_id: int, sink: str, done: str, stats: IngestStats) -> None:
     """Land the inbox files of a micro-batch up to the first one that fails, then stop.
 
-    Files inside one micro-batch are judged one by one in arrival order, so the outcome
-    is the same as one micro-batch per file. A failing file raises after the files
-    before it are written; the batch is not committed, so a restart replays it into the
-    same ``batch_id`` folder and stops again at the same file.
+    Files are judged one by one in arrival order, so the outcome is the same as with one
+    micro-batch per file. An inbox file arrives whole, and its rows go to folders of its own,
+    which a retry overwrites. Landed files are noted in ``done`` before a bad one stops the
+    query: the restart takes up the same micro-batch, but begins with the bad file.
     """
-    batch = batch.persist()
+    spark = batch.sparkSession
+    landed_before = done_files(spark, done).where(F.col("batch_id") == batch_id).select(F.col("batch").alias("inbox_file"))
+    batch = batch.join(landed_before, "inbox_file", "left_anti").persist()
     try:
         cut, order = first_failing_batch(batch)
-        landed, obs = _count_observed(fail_mode_landing(batch, cut=cut, order=order), f"landed_{batch_id}_{id(stats)}")
-        (landed.write.mode("overwrite").partitionBy("event_date", "ano").option("compression", "zstd")
-         .parquet(f"{sink}/batch_id={batch_id}"))
-        n = int(obs.get["rows"])
+        landed = fail_mode_landing(batch, cut=cut, order=order)
+        folders = ("batch", "event_date", "ano")
+        # Rebalancing gathers the rows of a folder in few files and splits a crowded one.
+        (landed.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*folders).option("compression", "zstd").parquet(sink))
+        files = order.where(arrived_before(cut))
+        files.select(F.col("inbox_file").alias("batch")).write.mode("append").parquet(f"{done}/batch_id={batch_id}")
+        n = int(files.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0])
         stats.landed += n
         stats.lines += n
         stats.batches += 1
@@ -139,7 +160,7 @@ def ingest_events(
         if on_invalid == "quarantine":
             quarantine_batch(batch, batch_id, sink, rejects, stats)
         else:
-            fail_batch(batch, batch_id, sink, stats)
+            fail_batch(batch, batch_id, sink, f"{checkpoint}/landed_files", stats)
 
     query = (
         lines.writeStream.foreachBatch(handle)
@@ -208,7 +229,6 @@ FAIL_MODE_SCHEMA = T.StructType(
         *[T.StructField(k, T.StringType()) for k in E.STUDENT_FIELDS if k != "ano"],
         T.StructField("_ingested_at", T.TimestampType()),
         T.StructField("batch", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
         T.StructField("event_date", T.DateType()),
         T.StructField("ano", T.IntegerType()),
     ]

@@ -8,7 +8,7 @@ stream produces over all its micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from literalake.functions.text import pad_code, trim_spaces
@@ -44,16 +44,24 @@ def first_failing_batch(lines: DataFrame, batch: str = "inbox_file"):
     """The earliest-arriving batch (inbox file) that fail-mode ingest rejects, or None.
 
     Returns ``(first_arrival, batch)`` -- the only value that reaches the driver -- and the
-    per-batch arrival order used to cut the landing there.
+    per-batch arrival order (with the lines that are not blank) used to cut the landing there.
     """
-    order = lines.groupBy(batch).agg(F.min("received_at").alias("__first"))
+    order = lines.groupBy(batch).agg(F.min("received_at").alias("__first"), F.count_if(~E.is_blank("line")).alias("lines"))
     body = lines.where(~E.is_blank(F.col("line")))
     parsed = E.with_parsed(body, "line").withColumn("event_id", E.value_text("event_id"))
-    failures = E.batch_failures(parsed, batch).where("failed").join(order, batch)
+    failures = E.batch_failures(parsed, batch).where("failed").join(order.drop("lines"), batch)
     first_bad = failures.select("__first", batch).orderBy(F.col("__first").asc(), F.col(batch).asc()).limit(1).collect()
     return (tuple(first_bad[0]) if first_bad else None), order
 
 
+def arrived_before(cut, batch: str = "inbox_file") -> Column:
+    """Whether a row of the arrival order lies before ``cut``; all do if there is none."""
+    if cut is None:
+        return F.lit(True)
+    cut_at, cut_file = cut
+    return (F.col("__first") < F.lit(cut_at)) | ((F.col("__first") == F.lit(cut_at)) & (F.col(batch) < F.lit(cut_file)))
+
+
 def fail_mode_landing(lines: DataFrame, batch: str = "inbox_file", cut=None, order: DataFrame | None = None) -> DataFrame:
     """Lines landed by fail-mode ingest with one micro-batch per inbox file.
 
@@ -64,10 +72,7 @@ def fail_mode_landing(lines: DataFrame, batch: str = "inbox_file", cut=None, ord
         cut, order = first_failing_batch(lines, batch)
     body = lines.where(~E.is_blank(F.col("line")))
     if cut is not None:
-        cut_at, cut_file = cut
-        ok = order.where(
-            (F.col("__first") < F.lit(cut_at)) | ((F.col("__first") == F.lit(cut_at)) & (F.col(batch) < F.lit(cut_file)))
-        ).select(batch)
+        ok = order.where(arrived_before(cut, batch)).select(batch)
         # Only the lines that land are parsed again. The file list is small, so Spark
         # sends it to the lines and one huge inbox file is never a hot shuffle key.
         body = body.join(ok, batch, "left_semi")

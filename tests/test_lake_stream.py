@@ -23,7 +23,7 @@ from literalake.sources.lake import (
     validate_run_id,
 )
 from literalake.streaming import monitors as M
-from literalake.streaming.ingest import InvalidBatchError, ingest_events, line_stream
+from literalake.streaming.ingest import InvalidBatchError, done_files, ingest_events, line_stream, read_fail_mode_landing
 
 AT = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -244,6 +244,33 @@ def test_fail_mode_stream_lands_files_before_the_bad_one(spark):
         assert [(r.batch, r.event_id) for r in landed] == [("f1", "ev-1")]
 
 
+def test_fail_mode_commits_every_trigger_and_file_before_the_bad_one(spark):
+    run = RunFolder.create(spark, "fail-triggers")
+    inbox, sink, ckpt = run.path("inbox"), run.path("sink"), run.path("ckpt")
+    deliveries = [[("f1", event(1)), ("f2", event(2))], [("f3", event(3))], [("in/f4", event(4)), ("f5", event(5)[:40]), ("f6", event(6))]]
+    for i, items in enumerate(deliveries):
+        rows = [(dt.datetime(2025, 3, 1 + i, 10, j, tzinfo=dt.timezone.utc), f, line) for j, (f, line) in enumerate(items)]
+        spark.createDataFrame(rows, "received_at timestamp, inbox_file string, line string").coalesce(1).write.mode("append").parquet(inbox)
+    for attempt in range(2):
+        with pytest.raises(InvalidBatchError, match="f5"):
+            ingest_events(line_stream(spark, inbox, max_files_per_trigger=1), ckpt, sink, on_invalid="fail")
+        assert sorted(os.listdir(f"{ckpt}/commits"))[-2:] == ["0", "1"]
+        assert {r.batch: r.batch_id for r in done_files(spark, f"{ckpt}/landed_files").collect()} == {"f1": 0, "f2": 0, "f3": 1, "in/f4": 2}
+        landed = read_fail_mode_landing(spark, sink).collect()
+        assert {(r.batch, r.event_id) for r in landed} == {("f1", "ev-1"), ("f2", "ev-2"), ("f3", "ev-3"), ("in/f4", "ev-4")}
+        assert len(landed) == 4
+    assert os.path.isdir(f"{sink}/batch=in%2Ff4/event_date=2025-03-01/ano=2025")
+
+
+def test_a_backlog_is_taken_in_bounded_triggers(spark, monkeypatch):
+    monkeypatch.setattr("literalake.streaming.ingest.TRIGGER_BYTES", 1000)
+    run = RunFolder.create(spark, "bounded-triggers")
+    for i in range(3):
+        line_frame(spark, [event(i)], f"f{i}").write.mode("append").parquet(run.path("inbox"))
+    stats = ingest_events(line_stream(spark, run.path("inbox")), run.path("ckpt"), run.path("sink"), run.path("rejects"))
+    assert (stats.landed, stats.batches >= 3) == (3, True)
+
+
 def test_missing_inbox_consumes_nothing(spark):
     from literalake.streaming.ingest import consume_inbox
 
