@@ -27,7 +27,10 @@ from literalake.sources.lake import (
     rebuild_table,
     write_partitioned,
 )
+from literalake.streaming import events as E
 from literalake.streaming.events import accepted_events
+from literalake.streaming.ingest import read_landed_events
+from literalake.streaming.replay import judge_again, read_rejects, replay_rejects
 
 # Raw inputs a full rebuild needs.
 SOURCE_TABLES = (
@@ -107,6 +110,20 @@ def _counts(spark: SparkSession, counts) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
+REPLAY_COLUMNS = ("received_at", "line", "reason", "remaining_reason", *E.QUARANTINE_COLUMNS[3:])
+
+
+def replay_and_rebuild(spark: SparkSession, snapshots: DataFrame, rejects: str, sink: str, lake: str) -> DataFrame:
+    """Replay the quarantined events that the corrected schema accepts and rebuild Silver students with them.
+
+    Returns how every line that was ever rejected stands now: ``remaining_reason`` is NULL for replayed ones.
+    """
+    replay_rejects(spark, rejects, sink)
+    students = S.silver_students(snapshots, read_landed_events(spark, sink), utc_now())
+    rebuild_table(students, lake, "silver", "alunos", ("ano",))
+    return judge_again(read_rejects(spark, rejects)).select(*REPLAY_COLUMNS)
+
+
 def gold_frames(silver: Mapping[str, DataFrame], processed_at: dt.datetime) -> dict[str, DataFrame]:
     """The five Gold products as lazy DataFrames, keyed by product name."""
     dim = silver["dim_municipio"]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from literalake.functions.numbers import locale_number
 from literalake.functions.text import trim_spaces
 
 # The 12 student fields an event carries, in contract order.
@@ -154,8 +155,11 @@ def _null_or_absent(t: Column) -> Column:
     return t.isNull() | (t == F.lit("VOID"))
 
 
-def rejection_reason() -> Column:
-    """First failing test among malformed, unknown_field, missing_required, wrong_type; NULL if valid."""
+def rejection_reason(corrected: bool = False) -> Column:
+    """First failing test among malformed, unknown_field, missing_required, wrong_type; NULL if valid.
+
+    Under the ``corrected`` schema unknown fields are ignored, ``ano`` may be digits in quotes and scores may be text.
+    """
     missing_value = None
     for k in REQUIRED_VALUES:
         c = _null_or_absent(_json_type(k))
@@ -163,14 +167,17 @@ def rejection_reason() -> Column:
 
     ts_text = value_text("event_ts")
     date_text = value_text("event_date")
-    ok = (_json_type("ano") == F.lit("BIGINT")) & value_text("ano").try_cast("int").isNotNull()
+    year = _json_type("ano") == F.lit("BIGINT")
+    if corrected:
+        year = year | ((_json_type("ano") == F.lit("STRING")) & value_text("ano").rlike(r"^[0-9]+\z"))
+    ok = year & value_text("ano").try_cast("int").isNotNull()
     ok = ok & (_json_type("event_ts") == F.lit("STRING")) & ts_text.rlike(ISO_INSTANT)
     ok = ok & ts_text.try_cast("timestamp").isNotNull()
     ok = ok & (_json_type("event_date") == F.lit("STRING")) & date_text.rlike(ISO_DATE)
     ok = ok & date_text.try_cast("date").isNotNull()
     for k in NUMERIC_FIELDS:
         t = _json_type(k)
-        ok = ok & (_null_or_absent(t) | _is_number(t))
+        ok = ok & (_null_or_absent(t) | _is_number(t) | ((t == F.lit("STRING")) & F.lit(corrected)))
     for k in EVENT_KEYS:
         if k in ("ano", "event_ts", "event_date") or k in NUMERIC_FIELDS:
             continue
@@ -179,21 +186,27 @@ def rejection_reason() -> Column:
 
     return (
         F.when(malformed(), F.lit(MALFORMED))
-        .when(F.size(unknown_keys()) > 0, F.lit(UNKNOWN_FIELD))
+        .when((F.size(unknown_keys()) > 0) & ~F.lit(corrected), F.lit(UNKNOWN_FIELD))
         .when(missing_value, F.lit(MISSING_REQUIRED))
         .when(~ok, F.lit(WRONG_TYPE))
     )
 
 
-def quarantine(lines: DataFrame, line: str = "line", received_at: str = "received_at", keep: Sequence[str] = ()) -> DataFrame:
+def _score(key: str) -> Column:
+    """A number, or the number that a text of the corrected schema holds (NULL for ``n/a`` and the like)."""
+    return F.when(_is_number(_json_type(key)), value_text(key).try_cast("double")).otherwise(locale_number(value_text(key)))
+
+
+def quarantine(lines: DataFrame, line: str = "line", received_at: str = "received_at", keep: Sequence[str] = (), corrected: bool = False) -> DataFrame:
     """Judge every non-blank line: typed fields for valid ones, a reason for the rest.
 
     Output columns: received_at, line, reason, event_id, event_ts, event_date, ano,
     id_municipio, id_aluno, proficiencia, peso_aluno, plus the text of the other student
     fields (``text_<field>``) and any ``keep`` columns. Rejected rows carry NULL fields.
+    ``corrected`` judges by the widened schema of :func:`rejection_reason`.
     """
     parsed = with_parsed(lines.where(~is_blank(F.col(line))), line)
-    parsed = computed_once(parsed, {"reason": rejection_reason()})
+    parsed = computed_once(parsed, {"reason": rejection_reason(corrected)})
     valid = F.col("reason").isNull()
 
     def typed(expr: Column, name: str) -> Column:
@@ -207,8 +220,7 @@ def quarantine(lines: DataFrame, line: str = "line", received_at: str = "receive
         typed(value_text("ano").try_cast("int"), "ano"),
         typed(value_text("id_municipio"), "id_municipio"),
         typed(value_text("id_aluno"), "id_aluno"),
-        typed(value_text("proficiencia").try_cast("double"), "proficiencia"),
-        typed(value_text("peso_aluno").try_cast("double"), "peso_aluno"),
+        *[typed(_score(k), k) for k in NUMERIC_FIELDS],
     ]
     cols += [typed(value_text(k), f"text_{k}") for k in STUDENT_FIELDS if k != "ano"]
     cols += [F.col(k) for k in keep]

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from literalake.session import path_exists
 from literalake.streaming import events as E
+from literalake.streaming.monitors import LANDED_COLUMNS as FAIL_MODE_COLUMNS
 from literalake.streaming.monitors import arrived_before, fail_mode_landing, first_failing_batch
 
 LINE_SCHEMA = T.StructType(
@@ -80,11 +81,14 @@ def _count_observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+#: Columns of valid events in the Bronze stream, ``batch_id`` aside.
+LANDED_COLUMNS = (*[c for c in E.QUARANTINE_COLUMNS if c != "reason"], "inbox_file", *[f"text_{k}" for k in E.STUDENT_FIELDS if k != "ano"])
+
+
 def quarantine_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str, stats: IngestStats) -> None:
     judged = E.quarantine(batch, keep=["inbox_file"]).persist()
     try:
-        valid = judged.where(F.col("reason").isNull()).select(*E.QUARANTINE_COLUMNS[:2], *E.QUARANTINE_COLUMNS[3:], "inbox_file",
-                                                              *[f"text_{k}" for k in E.STUDENT_FIELDS if k != "ano"])
+        valid = judged.where(F.col("reason").isNull()).select(*LANDED_COLUMNS)
         valid, vobs = _count_observed(valid, f"valid_{batch_id}_{id(stats)}")
         (valid.write.mode("overwrite").partitionBy("event_date", "ano").option("compression", "zstd")
          .parquet(f"{sink}/batch_id={batch_id}"))
@@ -237,9 +241,7 @@ FAIL_MODE_SCHEMA = T.StructType(
 
 def read_fail_mode_landing(spark: SparkSession, sink: str) -> DataFrame:
     """Lines landed by fail-mode ingest, one row per line, fields in landing order."""
-    from literalake.streaming.monitors import LANDED_COLUMNS
-
-    return spark.read.schema(FAIL_MODE_SCHEMA).parquet(sink).select(*LANDED_COLUMNS)
+    return spark.read.schema(FAIL_MODE_SCHEMA).parquet(sink).select(*FAIL_MODE_COLUMNS)
 
 
 REJECT_SCHEMA = T.StructType(
