@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from literalake.operators.ordering import cap_rows
 from literalake.plans import comparisons as C
+from literalake.plans import failures
 from literalake.plans import gold as G
 from literalake.plans import jobs as J
 from literalake.plans import literacy as L
@@ -301,6 +302,11 @@ def check_cross_table_rate(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_cross_table_rate(s["municipio"], s["meta_alfabetizacao_municipio"])
 
 
+def trace_quality_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row behind a failed check, with the rule it breaks and the run and source it came from."""
+    return failures.trace_quality_failures(_silver_set(spark, folder, *_FACTS, "dim_municipio"))
+
+
 def _indicator(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver_set(spark, folder, "municipio", "meta_alfabetizacao_municipio", "dim_municipio")
     return G.city_indicator(s["municipio"], s["meta_alfabetizacao_municipio"], s["dim_municipio"], J.utc_now())

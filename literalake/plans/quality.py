@@ -230,9 +230,12 @@ def check_gold_grain(indicator: DataFrame) -> DataFrame:
     return check_unique(indicator, INDICATOR, GOLD_GRAIN, GRAIN)
 
 
+def enriched_rule() -> RowRule:
+    return RowRule(ENRICHED, F.col("nome_municipio").isNull() | F.col("sigla_uf").isNull(), "= 0 sem diretorio municipal", layer="gold")
+
+
 def check_enrichment(indicator: DataFrame) -> DataFrame:
-    rule = RowRule(ENRICHED, F.col("nome_municipio").isNull() | F.col("sigla_uf").isNull(), "= 0 sem diretorio municipal", layer="gold")
-    return row_checks(indicator, INDICATOR, [rule])
+    return row_checks(indicator, INDICATOR, [enriched_rule()])
 
 
 def row_rules(table: str) -> list[RowRule]:
