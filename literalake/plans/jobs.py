@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
@@ -27,6 +28,7 @@ from literalake.sources.lake import (
     rebuild_table,
     write_partitioned,
 )
+from literalake.sources.releases import current_release, release
 from literalake.streaming import events as E
 from literalake.streaming.events import accepted_events
 from literalake.streaming.ingest import read_landed_events
@@ -86,7 +88,8 @@ SILVER_ORDER = ("uf", "meta_alfabetizacao_brasil", "meta_alfabetizacao_uf", "met
 LAYER_WRITERS = 4
 
 
-def _write_all(tasks) -> list:
+def write_tables(tasks) -> list:
+    """Run the writers of independent tables side by side."""
     with ThreadPoolExecutor(max_workers=LAYER_WRITERS) as pool:
         return list(pool.map(lambda task: task(), tasks))
 
@@ -100,7 +103,7 @@ def write_silver(spark: SparkSession, frames: Mapping[str, DataFrame], lake: str
         by = () if name == "dim_municipio" else ("ano",)
         return lambda: (name, rebuild_table(frames[name], lake, "silver", name, by))
 
-    counts = _write_all([task(n) for n in SILVER_ORDER])
+    counts = write_tables([task(n) for n in SILVER_ORDER])
     out = {name: read_layer(spark, f"{lake}/silver/{name}", frames[name].schema) for name in SILVER_ORDER}
     return out, _counts(spark, counts)
 
@@ -144,7 +147,7 @@ def write_gold(spark: SparkSession, frames: Mapping[str, DataFrame], lake: str)
     def task(name):
         return lambda: (name, rebuild_table(frames[name], lake, "gold", name, GOLD_PARTITION.get(name, ("ano",))))
 
-    counts = _write_all([task(n) for n in L.GOLD_TABLES])
+    counts = write_tables([task(n) for n in L.GOLD_TABLES])
     out = {name: read_layer(spark, f"{lake}/gold/{name}", frames[name].schema) for name in L.GOLD_TABLES}
     export_sorted_csv(out["indicador_municipio"], f"{lake}/gold/exports/indicador_municipio_csv", INDICATOR_ORDER)
     return out, _counts(spark, counts)
@@ -155,10 +158,33 @@ def stage_gold(spark: SparkSession, frames: Mapping[str, DataFrame], staging: st
     def task(name):
         return lambda: write_partitioned(frames[name], f"{staging}/{name}", GOLD_PARTITION.get(name, ("ano",)))
 
-    _write_all([task(n) for n in L.GOLD_TABLES])
+    write_tables([task(n) for n in L.GOLD_TABLES])
     return {name: read_layer(spark, f"{staging}/{name}", frames[name].schema) for name in L.GOLD_TABLES}
 
 
+def publish_gold(spark: SparkSession, frames: Mapping[str, DataFrame], gold: str, label: str) -> int:
+    """Publish the Gold products in ``gold`` as one release named ``label``; returns its number.
+
+    They are written beside the release in use, which readers keep until all products are complete.
+    """
+    folder = f"{label}-{uuid.uuid4().hex[:12]}"
+    stage_gold(spark, frames, f"{gold}/{folder}")
+    return release_gold(spark, gold, folder, label)
+
+
+def release_gold(spark: SparkSession, gold: str, folder: str, label: str) -> int:
+    """Make the complete products in ``gold/folder`` the ones that readers find."""
+    return release(spark, gold, {"label": label, "folder": folder})
+
+
+def read_gold(spark: SparkSession, gold: str) -> tuple[str, dict[str, DataFrame]]:
+    """The published products and the label of their release; all of one release, also while the next is written."""
+    record = current_release(spark, gold)
+    if record is None:
+        raise MissingSourceError(f"no Gold release in {gold}")
+    return record["label"], {name: read_layer(spark, f"{gold}/{record['folder']}/{name}") for name in L.GOLD_TABLES}
+
+
 def run_quality(silver: Mapping[str, DataFrame], indicator: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The 35-check report and its one-row score."""
     report = Q.quality_report(silver, silver["dim_municipio"], indicator)

@@ -1,14 +1,15 @@
 """End-to-end jobs: the run-all medallion job and the daily cycle.
 
-``run_medallion``: land a snapshot, catch up the stream, rebuild Silver, build Gold in a
-staging folder, score it, save the evidence and the manifest, and publish Gold only
-when no critical check failed. ``daily_cycle``: replace today's Bronze snapshot, rebuild
+``run_medallion``: land a snapshot, catch up the stream, rebuild Silver, build Gold beside
+the published release, score it, save the evidence and the manifest, and switch readers to it
+only when no critical check failed. ``daily_cycle``: replace today's Bronze snapshot, rebuild
 Silver and Gold, export the indicator and record today's seven checks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,9 @@ from literalake.session import total_bytes
 from literalake.sources.lake import (
     bronze_schema,
     export_parquet,
+    export_sorted_csv,
     read_bronze,
-    read_layer,
     replace_daily_snapshot,
-    write_partitioned,
 )
 from literalake.sources.landing import land_snapshot
 from literalake.streaming import events as E
@@ -98,9 +98,10 @@ def run_medallion(
     stages.append(["silver", _sum_counts(silver_counts), total_bytes(spark, f"{lake}/silver"), clock()])
 
     clock = J.stopwatch()
-    staged = J.stage_gold(spark, J.gold_frames(silver, at), f"{lake}/staging/{run_id}/gold")
+    folder = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    staged = J.stage_gold(spark, J.gold_frames(silver, at), f"{lake}/gold/{folder}")
     gold_rows = sum(int(df.count()) for df in staged.values())
-    stages.append(["gold", gold_rows, total_bytes(spark, f"{lake}/staging/{run_id}/gold"), clock()])
+    stages.append(["gold", gold_rows, total_bytes(spark, f"{lake}/gold/{folder}"), clock()])
 
     clock = J.stopwatch()
     report, _ = J.run_quality(silver, staged["indicador_municipio"])
@@ -114,12 +115,8 @@ def run_medallion(
     if summary["critical_failures"] > 0:
         raise PublicationBlocked(f"run {run_id}: {summary['critical_failures']} critical check(s) failed; Gold not published", manifest_path)
 
-    for name, df in staged.items():
-        write_partitioned(df, f"{lake}/gold/{name}", J.GOLD_PARTITION.get(name, ("ano",)))
-    from literalake.sources.lake import export_sorted_csv
-
-    export_sorted_csv(read_layer(spark, f"{lake}/gold/indicador_municipio", staged["indicador_municipio"].schema),
-                      f"{lake}/gold/exports/indicador_municipio_csv", J.INDICATOR_ORDER)
+    export_sorted_csv(staged["indicador_municipio"], f"{lake}/gold/{folder}/exports/indicador_municipio_csv", J.INDICATOR_ORDER)
+    J.release_gold(spark, f"{lake}/gold", folder, run_id)
     return spark.read.schema(MANIFEST_SCHEMA).json(manifest_path)
 
 

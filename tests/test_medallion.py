@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from literalake.plans import jobs as J
 from literalake.plans import literacy as L
 from literalake.plans import medallion as M
 from literalake.plans.jobs import MissingSourceError, load_sources
@@ -70,7 +71,8 @@ def test_clean_run_publishes_and_failed_run_keeps_gold(spark):
     manifest = {r.stage: r for r in run(spark, root.path("clean"), root.path("lake"), "run-1", inbox).collect()}
     assert {r.status for r in manifest.values()} == {"PASS"}
     assert manifest["quality"].rows == 35 and manifest["bronze_stream"].rows == 1 and manifest["bronze_batch"].rows == 15
-    gold = spark.read.parquet(root.path("lake", "gold", "indicador_municipio"))
+    _, products = J.read_gold(spark, root.path("lake", "gold"))
+    gold = products["indicador_municipio"]
     assert gold.count() == 2
     assert {r.status_meta for r in gold.collect()} == {"ATENCAO"}
 
@@ -81,10 +83,33 @@ def test_clean_run_publishes_and_failed_run_keeps_gold(spark):
     assert {r.status for r in saved.values()} == {"FAIL"} and saved["bronze_stream"].rows == 0
     evidence = spark.read.json(root.path("lake", "quality", "checks", "run_id=run-2"))
     assert evidence.where("not passed").count() >= 1
-    still = spark.read.parquet(root.path("lake", "gold", "indicador_municipio"))
+    still = J.read_gold(spark, root.path("lake", "gold"))[1]["indicador_municipio"]
     assert sorted(r.taxa_alfabetizacao for r in still.collect()) == [49.0, 52.0]
 
 
+def test_readers_never_find_products_of_two_releases(spark):
+    root = RunFolder.create(spark, "gold-releases")
+    gold = root.path("gold")
+
+    def products(n):
+        return {name: spark.range(n).selectExpr("id", "2024 AS ano", "2024 AS ano_meta") for name in L.GOLD_TABLES}
+
+    with pytest.raises(MissingSourceError):
+        J.read_gold(spark, gold)
+    J.publish_gold(spark, products(1), gold, "first")
+    _, reading = J.read_gold(spark, gold)
+    broken = products(2) | {"resumo_uf": products(2)["resumo_uf"].selectExpr("raise_error('made to fail') AS id", "ano")}
+    with pytest.raises(Exception, match="made to fail"):
+        J.publish_gold(spark, broken, gold, "second")
+    label, found = J.read_gold(spark, gold)
+    assert label == "first" and {df.count() for df in found.values()} == {1}
+    J.publish_gold(spark, products(3), gold, "third")
+    label, found = J.read_gold(spark, gold)
+    assert label == "third" and {df.count() for df in found.values()} == {3}
+    # Who began to read the first release goes on with it.
+    assert {df.count() for df in reading.values()} == {1}
+
+
 def test_missing_source_fails_before_any_work(spark):
     root = RunFolder.create(spark, "missing-source")
     with pytest.raises(MissingSourceError, match="municipio"):
