@@ -23,6 +23,7 @@ from literalake.plans import literacy as L
 from literalake.plans.medallion import record_cycle_checks
 from literalake.plans import quality as Q
 from literalake.plans import silver as S
+from literalake.plans import students
 from literalake.plans import profiles as P
 from literalake.streaming import monitors as M
 from literalake.session import RunFolder
@@ -31,6 +32,7 @@ from literalake.sources.lake import (
     export_parquet,
     export_sorted_csv,
     extract_range,
+    file_skipping,
     read_csv_export,
     read_layer,
     save_header_csv,
@@ -222,6 +224,17 @@ def pace_to_2030(spark: SparkSession, folder: str) -> DataFrame:
     return C.pace_to_goal(s["municipio"], s["meta_alfabetizacao_municipio"], s["dim_municipio"])
 
 
+def exposed_student_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of the published stream monitor that give away a single student's result or score."""
+    return students.exposed_student_results(_silver(spark, folder, "alunos"))
+
+
+def support_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """In how few schools half of each municipality's non-literate students are."""
+    s = _silver_set(spark, folder, "alunos", "dim_municipio")
+    return students.support_concentration(s["alunos"], s["dim_municipio"])
+
+
 def latest_target_row(spark: SparkSession, folder: str) -> DataFrame:
     """Current target row per municipality and network (newest year, no back-filling)."""
     return G.latest_target_row(_silver_set(spark, folder, "meta_alfabetizacao_municipio")["meta_alfabetizacao_municipio"])
@@ -439,6 +452,13 @@ def write_clustered_students(spark: SparkSession, folder: str) -> DataFrame:
     return read_layer(spark, run.path("alunos"), df.schema)
 
 
+def file_skipping_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that a query for one municipality reads in the clustered student table, per year."""
+    run = RunFolder.create(spark, "file-skipping")
+    write_clustered(_silver(spark, folder, "alunos"), run.path("alunos"), ["ano"], ["id_municipio", "rede"], spread_by=["id_aluno"])
+    return file_skipping(spark, run.path("alunos"), "ano", "id_municipio")
+
+
 def layer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per Bronze table and run, with the run's instant and source."""
     names = [c.name for c in L.BATCH_CONTRACTS]
@@ -488,6 +508,11 @@ def require_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     return M.require_event_fields(_lines(spark, folder))
 
 
+def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and kinds of value that stream producers send, against the stream contract."""
+    return M.event_schema_drift(_lines(spark, folder))
+
+
 def guard_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids NULL or repeated inside one inbox file."""
     return M.guard_event_ids(_lines(spark, folder))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from literalake.functions.numbers import round2
 from literalake.functions.text import trim_spaces
-from literalake.operators.aggregates import distinct_deficit, surplus_rows
+from literalake.operators.aggregates import count_where, distinct_deficit, surplus_rows
 from literalake.operators.joins import mismatches, orphans
 from literalake.plans import literacy as L
 
@@ -80,11 +80,7 @@ def _check_struct(table: str, rule: RowRule, observed: Column) -> Column:
 
 def row_checks(df: DataFrame, table: str, rules: Sequence[RowRule]) -> DataFrame:
     """Evaluate row-level rules of one table in one aggregation pass; one check row per rule."""
-    aggs = []
-    for i, r in enumerate(rules):
-        expr = F.count(F.lit(1)) if r.violation is None else F.count(F.when(r.violation, F.lit(1)))
-        aggs.append(expr.alias(f"__c{i}"))
-    counted = df.agg(*aggs)
+    counted = count_where(df, {f"__c{i}": F.lit(True) if r.violation is None else r.violation for i, r in enumerate(rules)})
     return counted.select(
         F.inline(F.array(*[_check_struct(table, r, F.col(f"__c{i}")) for i, r in enumerate(rules)]))
     )

@@ -192,6 +192,22 @@ def write_clustered(
     write_partitioned(clustered, path, by)
 
 
+def file_skipping(spark: SparkSession, path: str, by: str, key: str) -> DataFrame:
+    """How many files of a table hold each ``key``, per value of its partition column ``by``.
+
+    Columns: ``by``, ``key``, rows, files (with at least one of the rows), files_shared (those that hold other keys
+    too) and files_year (all files of the partition). Counted on the files as they lie there, which proves or disproves a clustering.
+    """
+    table = spark.read.parquet(path)
+    held = table.groupBy(by, key, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = held.groupBy(F.col("file").alias("f")).agg((F.count(F.lit(1)) > 1).alias("shared"))
+    keys = held.join(per_file, F.col("file") == F.col("f")).groupBy(by, key).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"), F.count_if("shared").alias("files_shared")
+    )
+    all_files = held.groupBy(F.col(by).alias("of")).agg(F.count_distinct("file").alias("files_year"))
+    return keys.join(all_files, F.col(by).eqNullSafe(F.col("of"))).drop("of")
+
+
 def export_parquet(df: DataFrame, path: str, drop: Sequence[str] = ()) -> None:
     """Overwrite a Snappy Parquet export without the ``drop`` columns."""
     df.drop(*drop).write.mode("overwrite").option("compression", "snappy").parquet(path)

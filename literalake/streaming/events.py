@@ -138,9 +138,14 @@ def malformed() -> Column:
     return ~F.col(_OBJECT)
 
 
+def lacking(present: Column, keys: Sequence[str] = EVENT_KEYS) -> Column:
+    """Those of ``keys`` that are not in ``present``, sorted ascending."""
+    return F.array_sort(F.array_except(F.array(*[F.lit(k) for k in keys]), F.coalesce(present, F.array().cast("array<string>"))))
+
+
 def missing_keys(keys: Sequence[str] = EVENT_KEYS) -> Column:
     """Required keys absent from the object, sorted ascending (a key with a null value is present)."""
-    return F.array_sort(F.array_except(F.array(*[F.lit(k) for k in keys]), F.coalesce(F.col(_K), F.array().cast("array<string>"))))
+    return lacking(F.col(_K), keys)
 
 
 def unknown_keys(keys: Sequence[str] = EVENT_KEYS) -> Column:

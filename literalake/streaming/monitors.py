@@ -8,6 +8,8 @@ stream produces over all its micro-batches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,40 @@ def require_event_fields(lines: DataFrame) -> DataFrame:
     return out.where(F.col("malformed") | (F.size("missing_keys") > 0))
 
 
+#: Kinds of value that the stream contract takes for each field.
+_TEXT, _NUMBER, _OPTIONAL = ("string",), ("integer", "decimal"), ("null", "absent")
+ALLOWED_KINDS = {k: _TEXT if k in E.REQUIRED_VALUES else (_NUMBER if k in E.NUMERIC_FIELDS else _TEXT) + _OPTIONAL for k in E.EVENT_KEYS} | {"ano": ("integer",)}
+
+
+def _kind(value: Column) -> Column:
+    """JSON kind of a variant. Whole numbers beyond 64 bits are held as decimals without a fraction."""
+    t = F.schema_of_variant(value)
+    beyond = t.rlike(r"^DECIMAL\([0-9]+,0\)$") & (F.abs(F.try_variant_get(value, "$", "decimal(38,0)")) > 2**63 - 1)
+    number = F.when((t == "BIGINT") | beyond, "integer").when(t.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "decimal")
+    other = F.when(t == "VOID", "null").when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise(F.lower(t))
+    return F.coalesce(number, other)
+
+
+def event_schema_drift(lines: DataFrame) -> DataFrame:
+    """Fields and kinds of value that producers send, with how often and when, and whether the contract allows them.
+
+    Covers every line that is a JSON object. A known field that a line lacks has kind ``absent``; of a repeated
+    field the last value counts. One row per field and kind.
+    """
+    values = F.when(E.one_object(F.col("line")) & F.json_object_keys("line").isNotNull(), F.from_json("line", "map<string, variant>"))
+    sent = E.computed_once(lines.select("received_at", "line"), {"sent": values}).where(F.col("sent").isNotNull())
+    names = F.map_keys("sent")
+    # Each name stands for its last entry.
+    last = F.filter(F.map_entries("sent"), lambda _, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), F.element_at(names, i + 1)))
+    found = F.transform(last, lambda e: F.struct(e["key"].alias("field"), _kind(e["value"]).alias("kind")))
+    absent = F.transform(E.lacking(names), lambda k: F.struct(k.alias("field"), F.lit("absent").alias("kind")))
+    fields = sent.select("received_at", F.inline(F.concat(found, absent)))
+    allowed = reduce(Column.__or__, [(F.col("field") == k) & F.col("kind").isin(*kinds) for k, kinds in ALLOWED_KINDS.items()])
+    return fields.groupBy("field", "kind").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
+    ).withColumn("allowed", allowed)
+
+
 def guard_event_ids(lines: DataFrame) -> DataFrame:
     """Per inbox file, event ids held by two or more JSON-object lines, and the count of lines without an id."""
     parsed = E.with_parsed(lines.where(~E.is_blank(F.col("line"))), "line").where(~E.malformed())
