@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from literalake.llm.components import components
 from literalake.llm.stretches import StretchHashes
-from literalake.llm.tables import key_runs, release_shuffles, run_starts, stored, text_or_empty
+from literalake.llm.tables import Step, key_runs, release_shuffles, run_starts, stored, stored_step, text_or_empty
 
 WORDS = 5
 THRESHOLD = 80  # per cent
@@ -37,9 +37,7 @@ THRESHOLD = 80  # per cent
 SLOT_BITS = 20
 _SLICES = 64
 #: Groups of n-grams that a point counts, and points in a box.
-GROUPS, LEAF = 64, 64
-#: Finer groups for single pairs, counted in one byte each.
-FINE = 512
+GROUPS, LEAF = 512, 64
 #: Bytes of a text that are hashed at once.
 BLOCK = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -128,16 +126,30 @@ def _profiles(docs: DataFrame, scale: np.ndarray) -> DataFrame:
             lengths = np.cumsum([0, *map(len, prefixes)])
             keys = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64)))
             signs = [pa.array([int(f(s)) for s in sets], pa.int64()) for f in (_signature, lambda s: _signature(_mixed(s)))]
-            points, fine = (pa.array([f(s).tobytes() for s in sets], pa.binary()) for f in (_point, _fine_point))
+            points = pa.array([_point(s).tobytes() for s in sets], pa.binary())
             sizes = pa.array(list(map(len, sets)), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, sizes, *signs, points, fine, keys], ["id", "n", "s1", "s2", "point", "fine", "keys"])
+            common = pa.array([_commonness(s, scale) for s in sets], pa.int32())
+            yield pa.RecordBatch.from_arrays([ids, sizes, *signs, common, points, keys], ["id", "n", "s1", "s2", "common", "point", "keys"])
 
-    return docs.mapInArrow(profiled, "id long, n long, s1 long, s2 long, point binary, fine binary, keys array<long>")
+    return docs.mapInArrow(profiled, "id long, n long, s1 long, s2 long, common int, point binary, keys array<long>")
+
+
+def _commonness(s: np.ndarray, scale: np.ndarray) -> int:
+    """How common the n-grams of a set are on average. The original of a crowd of edited copies has more in common with it than each copy."""
+    return int(1000 * scale[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)].mean(dtype=np.float64)) if len(s) else 0
 
 
 def _point(s: np.ndarray) -> np.ndarray:
-    """How many n-grams fall into each group."""
-    return np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4")
+    """How many n-grams fall into each group, up to 255, then as four bytes how many those counts leave out."""
+    counts = np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    capped = np.minimum(counts, 255).astype(np.uint8)
+    return np.append(capped, np.array([len(s) - int(capped.sum())], "<u4").view(np.uint8))
+
+
+def _points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of each row, and what they leave out."""
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS + 4)
+    return rows[:, :GROUPS], np.ascontiguousarray(rows[:, GROUPS:]).view("<u4")[:, 0].astype(np.int64)
 
 
 def _signature(s: np.ndarray) -> np.int64:
@@ -145,46 +157,82 @@ def _signature(s: np.ndarray) -> np.int64:
 
 
 def _still_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows under an n-gram that unites several components, each with the row before it if that may link.
+    """Rows under an n-gram that unites several components, each with two others that it may link with.
 
-    Expects rows sorted by key.
+    Expects rows sorted by key. ``before`` is the row before, ``lead`` the one whose set is most common under the n-gram.
     """
     for run in key_runs(batches, "key"):
-        key, n, ids, part = (run.column(c).to_numpy() for c in ("key", "n", "id", "component"))
-        sizes_allow = 100 * np.minimum(n[1:], n[:-1]) >= THRESHOLD * np.maximum(n[1:], n[:-1])
+        key, n, ids, part, common = (run.column(c).to_numpy() for c in ("key", "n", "id", "component", "common"))
         starts = run_starts(key)
         sizes = np.diff(np.append(starts, len(key)))
         several = np.minimum.reduceat(part, starts) != np.maximum.reduceat(part, starts)
-        keep = np.repeat(several, sizes)
-        near = np.zeros(len(key), bool)
-        near[1:] = (key[1:] == key[:-1]) & (part[1:] != part[:-1]) & sizes_allow
-        before = pa.array(np.concatenate([[0], ids[:-1]])[keep], pa.int64(), mask=~near[keep])
-        yield pa.RecordBatch.from_arrays([*(pa.array(v[keep]) for v in (key, n, ids, part)), before], ["key", "n", "id", "component", "before"])
+        keep = np.repeat(several, sizes) & _like_sized(key, n)
+        by_common = np.lexsort((ids, -common, key))
+        lead = np.repeat(by_common[starts], sizes)
+        before = np.maximum(np.arange(len(key)) - 1, np.repeat(starts, sizes))
+        others = []
+        for other in (before, lead):
+            may = (part != part[other]) & (100 * np.minimum(n, n[other]) >= THRESHOLD * np.maximum(n, n[other]))
+            others.append(pa.array(ids[other][keep], pa.int64(), mask=~may[keep]))
+        yield pa.RecordBatch.from_arrays([*(pa.array(v[keep]) for v in (key, n, ids, part, common)), *others], _APART)
+
+
+def _like_sized(key: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Whether a row's size lets it link with that of another row under its key."""
+    order = np.lexsort((n, key))
+    key, n = key[order], n[order]
+    fits = (key[1:] == key[:-1]) & (100 * n[:-1] >= THRESHOLD * n[1:])
+    found = np.zeros(len(key), bool)
+    found[order] = np.append(fits, False) | np.append(False, fits)
+    return found
+
+
+_APART = ["key", "n", "id", "component", "common", "before", "lead"]
 
 
 def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from different components whose counts allow a link, by a packed tree per n-gram."""
+    """Pairs from different components whose counts allow a link, by a packed tree per n-gram.
+
+    Expects rows sorted by key and size. Boxes are leaves of up to :data:`LEAF` points; pairs in them are bounded one by one.
+    """
     for run in key_runs(batches, "key"):
         key, n, ids, part = (run.column(c).to_numpy() for c in ("key", "n", "id", "component"))
-        points = np.frombuffer(b"".join(run.column("point").to_pylist()), "<u4").reshape(-1, GROUPS)
-        for a, b in zip(run_starts(key), [*run_starts(key)[1:], len(key)]):
+        points, over = _points(run.column("point"))
+        found: list[np.ndarray] = []
+        starts = run_starts(key)
+        ends = np.append(starts[1:], len(key))
+        # Rows of one leaf, for all n-grams at once: each with those up to LEAF - 1 places on.
+        leaf = np.repeat(starts, ends - starts)
+        leaf = leaf + (np.arange(len(key)) - leaf) // LEAF * LEAF
+        for step in range(1, min(LEAF, int((ends - starts).max()))):
+            left = np.flatnonzero(leaf[step:] == leaf[:-step])
+            found.append(_bounded(left, left + step, n, part, points, over))
+        for a, b in zip(starts[ends - starts > LEAF], ends[ends - starts > LEAF]):
             leaves = [(i, min(i + LEAF, b)) for i in range(a, b, LEAF)]
-            tops = [points[i:j].max(axis=0) for i, j in leaves]
+            tops = [(points[i:j].max(axis=0), over[i:j].max()) for i, j in leaves]
             for x, (i, j) in enumerate(leaves):
-                found: list[np.ndarray] = []
-                for y in range(x, len(leaves)):
-                    k, m = leaves[y]
+                for (k, m), (top, more) in zip(leaves[x + 1 :], tops[x + 1 :]):
                     if 100 * n[j - 1] < THRESHOLD * n[k]:
                         break
-                    if (100 + THRESHOLD) * int(np.minimum(tops[x], tops[y]).sum()) < THRESHOLD * (n[i] + n[k]):
-                        continue
-                    shared = np.minimum(points[i:j, None], points[None, k:m]).sum(axis=2, dtype=np.uint32)
-                    may = (100 + THRESHOLD) * shared.astype(np.int64) >= THRESHOLD * (n[i:j, None] + n[None, k:m])
-                    left, right = np.nonzero(may & (part[i:j, None] != part[None, k:m]))
-                    found.append(np.stack([ids[i + left], ids[k + right]]))
-                if found:
-                    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+                    most = int(np.minimum(tops[x][0], top).sum(dtype=np.int64)) + min(tops[x][1], more)
+                    if (100 + THRESHOLD) * most >= THRESHOLD * (n[i] + n[k]):
+                        left, right = (v.ravel() for v in np.meshgrid(np.arange(i, j), np.arange(k, m)))
+                        found.append(_bounded(left, right, n, part, points, over))
+        pairs = np.sort(ids[np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)], axis=0)
+        pairs = np.unique(pairs, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _bounded(left: np.ndarray, right: np.ndarray, n: np.ndarray, part: np.ndarray, points: np.ndarray, over: np.ndarray) -> np.ndarray:
+    """Those pairs of rows from different components whose summed minima leave room for a link."""
+    may = (part[left] != part[right]) & (100 * np.minimum(n[left], n[right]) >= THRESHOLD * np.maximum(n[left], n[right]))
+    pairs = np.stack([left[may], right[may]])
+    kept = [np.empty((2, 0), np.int64)]
+    for some in np.array_split(pairs, pairs.shape[1] // 4096 + 1, axis=1):
+        x, y = some
+        shared = np.minimum(points[x], points[y]).sum(axis=1, dtype=np.int64) + np.minimum(over[x], over[y])
+        kept.append(some[:, (100 + THRESHOLD) * shared >= THRESHOLD * (n[x] + n[y])])
+    return np.concatenate(kept, axis=1)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,25 +240,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "grams"])
 
 
-def _fine_point(s: np.ndarray) -> np.ndarray:
-    """Counts per fine group up to 255, then as four bytes how many n-grams those leave out."""
-    counts = np.bincount((s // np.uint64(GROUPS) % np.uint64(FINE)).astype(np.int64), minlength=FINE)
-    capped = np.minimum(counts, 255).astype(np.uint8)
-    return np.append(capped, np.array([len(s) - int(capped.sum())], "<u4").view(np.uint8))
-
-
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose points leave room for a link: the summed minima bound the overlap."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE + 4) for c in ("x", "y"))
-        over = [np.ascontiguousarray(v[:, FINE:]).view("<u4")[:, 0].astype(np.int64) for v in (x, y)]
-        x, y = x[:, :FINE], y[:, :FINE]
-        sizes = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64) + over[0] + over[1]
-        shared = np.minimum(x, y).sum(axis=1, dtype=np.int64) + np.minimum(*over)
-        may = (100 + THRESHOLD) * shared >= THRESHOLD * sizes
-        yield batch.select(["a", "b"]).filter(pa.array(may))
+        (x, more_x), (y, more_y) = (_points(batch.column(c)) for c in ("x", "y"))
+        sizes = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64) + more_x + more_y
+        shared = np.minimum(x, y).sum(axis=1, dtype=np.int64) + np.minimum(more_x, more_y)
+        yield batch.select(["a", "b"]).filter(pa.array((100 + THRESHOLD) * shared >= THRESHOLD * sizes))
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,23 +272,34 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame) -> DataFram
 
     Full sets are made only for documents of pairs that their points leave possible.
     """
-    pairs = stored(_sides(pairs, points, "fine").mapInArrow(_possible, "a long, b long"), "pairs")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
-    sets = stored(texts.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, grams binary"), "sets")
-    return stored(_sides(pairs, sets, "grams").mapInArrow(_linked, "a long, b long"), "links")
+    possible = stored_step(_sides(pairs, points, "point").mapInArrow(_possible, "a long, b long"), "pairs")
+    needed = stored_step(possible.rows.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
+    sets = stored_step(texts.join(needed.rows, "id", "left_semi").mapInArrow(_sets, "id long, grams binary"), "sets")
+    links = stored(_sides(possible.rows, sets.rows, "grams").mapInArrow(_linked, "a long, b long"), "links")
+    for spent in (possible, needed, sets):
+        spent.remove()
+    return links
 
 
-def _apart(rows: DataFrame, turn: int) -> DataFrame:
+def _apart(rows: DataFrame, turn: int) -> Step:
     """:func:`_still_apart` with the documents under each n-gram in an order of its own every ``turn``."""
-    schema = "key long, n long, id long, component long, before long"
+    schema = "key long, n long, id long, component long, common int, before long, lead long"
     ordered = rows.withColumn("order", F.xxhash64("id", F.lit(turn))).repartition("key").sortWithinPartitions("key", "order")
-    return stored(ordered.mapInArrow(_still_apart, schema), "apart")
+    return stored_step(ordered.mapInArrow(_still_apart, schema), "apart")
+
+
+def _likeliest(apart: DataFrame) -> DataFrame:
+    """For each document the neighbour and the leading document that it meets under most n-grams."""
+    kinds = F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("other")) for i, c in enumerate(("before", "lead"))])
+    votes = apart.select("id", F.inline(kinds)).where("other IS NOT NULL").groupBy("id", "kind", "other").agg(F.count(F.lit(1)).alias("n"))
+    best = votes.groupBy("id", "kind").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+    return best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _postings(profiles: DataFrame, groups: DataFrame) -> DataFrame:
     """A row for each prefix n-gram of the first document of each group of equal sets."""
     firsts = profiles.where("n > 0").join(groups.select(F.col("first").alias("id")), "id", "left_semi")
-    return firsts.select(F.explode("keys").alias("key"), "n", "id", F.col("id").alias("component"))
+    return firsts.select(F.explode("keys").alias("key"), "n", "id", F.col("id").alias("component"), "common")
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,22 +314,21 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     profiles = stored(_profiles(texts, _frequencies(texts)), "profiles")
     groups = profiles.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
     apart = _apart(_postings(profiles, groups), 0)
-    release_shuffles(apart)
-    points, links, known = profiles.select("id", "point", "fine"), None, 0
+    release_shuffles(texts)
+    points, links, known = profiles.select("id", "point"), None, 0
     for turn in itertools.count(1):
-        votes = apart.where("before IS NOT NULL").groupBy("id", "before").agg(F.count(F.lit(1)).alias("n"))
-        likely = votes.groupBy("id").agg(F.max_by("before", F.struct("n", "before")).alias("a")).select("a", F.col("id").alias("b"))
-        new = _verified(likely, points, texts)
+        new = _verified(_likeliest(apart.rows), points, texts)
         links = new if links is None else links.unionByName(new)
         more = new.count()
         if more <= known / 50:
             break
         known += more
         parts = components(links)
-        now = apart.drop("component", "before").join(parts.withColumnRenamed("node", "id"), "id", "left")
-        now = now.select("key", "n", "id", F.coalesce("component", "id").alias("component"))
-        apart = _apart(now, turn)
-    indexed = apart.drop("before").join(points.drop("fine"), "id").repartition("key").sortWithinPartitions("key", "n", "id")
+        now = apart.rows.drop("component", "before", "lead").join(parts.withColumnRenamed("node", "id"), "id", "left")
+        now = now.select("key", "n", "id", F.coalesce("component", "id").alias("component"), "common")
+        spent, apart = apart, _apart(now, turn)
+        spent.remove()
+    indexed = apart.rows.drop("before", "lead", "common").join(points, "id").repartition("key").sortWithinPartitions("key", "n", "id")
     rest = _verified(indexed.mapInArrow(_boxes, "a long, b long").distinct(), points, texts)
     parts = components(links.unionByName(rest))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +13,32 @@ from pyspark.sql import functions as F
 from literalake.session import RunFolder
 
 
+@dataclass(frozen=True)
+class Step:
+    """An intermediate table written down, which can go once its successor is."""
+
+    rows: DataFrame
+    folder: RunFolder
+
+    def remove(self) -> None:
+        self.folder.remove(self.rows.sparkSession, "rows")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
+    """:func:`stored_step` for a table that stays."""
+    return stored_step(df, name).rows
+
+
+def stored_step(df: DataFrame, name: str) -> Step:
     """Write ``df`` to the shared work folder and read it back.
 
     The files replace the lineage: a lost executor costs a reread, not the work before it.
-    They stay until the owner of the work folder clears it, since the result reads them lazily.
+    They stay until they are removed or the owner of the work folder clears it, since results read them lazily.
     """
     spark = df.sparkSession
-    path = RunFolder.create(spark, name).path("rows")
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = RunFolder.create(spark, name)
+    df.write.option("compression", "zstd").parquet(folder.path("rows"))
+    return Step(spark.read.schema(df.schema).parquet(folder.path("rows")), folder)
 
 
 def release_shuffles(df: DataFrame) -> None:
