@@ -13,9 +13,8 @@ from pathlib import Path
 import numpy as np
 import regex
 import tiktoken
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: The split pattern of byte-level BPE: contractions, then words, numbers and other signs with one leading blank, then white space.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Letters that follow an apostrophe in a contraction.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -30,17 +29,29 @@ def read_vocabulary(path: str) -> str:
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """The class of every code point."""
-    every = "".join(map(chr, range(0xD800))) + "\0" * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
-    table = np.zeros(len(every), np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for m in regex.finditer(pattern, every):
-            table[m.start() : m.end()] = kind
+    """The class of every code point, as the tokenizer library has it: Unicode versions differ in what they call a letter.
+
+    The library cuts a text of all code points into runs of one class, and the first of each run is then tried
+    beside a letter, a number and another sign.
+    """
+    library = ByteLevel(add_prefix_space=False)
+
+    def kind(c: str) -> int:
+        joined = (k for k, beside in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")) if len(library.pre_tokenize_str(beside + c)) == 1)
+        return next(joined, _SPACE)
+
+    table = np.zeros(0x110000, np.uint8)
+    table[:0x80] = [kind(chr(c)) for c in range(0x80)]
+    # No Unicode version has letters, numbers or blanks beyond these ranges.
+    for first, end in ((0x80, 0xD800), (0xE000, 0x40000)):
+        every = "".join(map(chr, range(first, end)))
+        for _, (start, stop) in library.pre_tokenize_str(every):
+            table[first + start : first + stop] = kind(every[start])
     return table
 
 
 def split(text: str) -> list[str]:
-    """The pre-tokens of ``text``, as :data:`PATTERN` finds them."""
+    """The pre-tokens of ``text``: contractions, then words, numbers and other signs with one leading blank, then white space."""
     if not text:
         return []
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -74,7 +85,7 @@ class Pieces(dict):
         if order != sorted(order):
             raise ValueError("the merges are not in the order of their ids")
         self.ranks = ranks
-        self._merge = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._merge = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def __missing__(self, piece: str) -> bytes:
