@@ -16,7 +16,7 @@ from literalake.llm.tables import stored
 
 
 #: Column that tells the rows apart in all stages.
-KEY = "row_key"
+KEY = "__row_key"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
