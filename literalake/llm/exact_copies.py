@@ -57,7 +57,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = reduce(DataFrame.unionByName, settled)
     several = rows.where("size > 1")
     best = several.groupBy("group", "path").agg(F.min(F.struct(-F.col("chars"), F.col("id"))).getField("id").alias("keep"))
-    shared = several.join(best, ["group", "path"])
+    shared = several.join(stored(best, "best").hint("merge"), ["group", "path"])
     alone = rows.where("size = 1").withColumn("keep", F.col("id"))
     return alone.unionByName(shared).select(
         F.col("id").alias(id_col),

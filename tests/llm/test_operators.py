@@ -65,18 +65,47 @@ def test_similar_documents_equal_brute_force(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), part[i]) for i in sets}
 
 
-def test_repeated_passages_equal_brute_force(documents):
-    rows = near_copies(5) + [(100, None), (101, "é" * 40), (102, "x" + "é" * 40), (103, "ab" * 60), (104, "ab" * 70)]
-    seen, want = {}, {}
-    for i, text in sorted(rows):
+def without_repeats(rows):
+    """Texts less every 50 bytes that also start in a row with a smaller id, one window at a time."""
+    least = {}
+    for i, text in rows:
+        raw = (text or "").encode()
+        for k in range(len(raw) - 49):
+            least[raw[k : k + 50]] = min(i, least.get(raw[k : k + 50], i))
+    out = []
+    for i, text in rows:
         raw = (text or "").encode()
         gone = np.zeros(len(raw), bool)
         for k in range(len(raw) - 49):
-            if seen.setdefault(raw[k : k + 50], i) < i:
+            if least[raw[k : k + 50]] < i:
                 gone[k : k + 50] = True
-        want[i] = bytes(np.frombuffer(raw, np.uint8)[~gone])
-    found = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(documents(rows)).collect()}
-    assert found == want
+        out.append((i, bytes(np.frombuffer(raw, np.uint8)[~gone])))
+    return sorted(out)
+
+
+def test_repeated_passages_equal_brute_force(documents):
+    rows = near_copies(5) + [(100, None), (101, "é" * 40), (102, "x" + "é" * 40), (103, "ab" * 60), (104, "ab" * 70)]
+    found = repeated_passages.remove_repeats(documents(rows)).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == without_repeats(rows)
+
+
+def test_repeated_passages_of_rows_that_share_an_id(documents):
+    rows = near_copies(6) + [(i, text + " end") for i, text in near_copies(7, 20)] + near_copies(6)[:5]
+    found = repeated_passages.remove_repeats(documents(rows + [(None, rows[0][1])])).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found if r.doc_id is not None) == without_repeats(rows)
+    assert [bytes(r.kept).decode() for r in found if r.doc_id is None] == [rows[0][1]]
+
+
+def test_a_passage_of_most_documents_is_spread_over_tasks(documents, monkeypatch):
+    rng, common = random.Random(8), " ".join(WORDS[:14])
+    rows = [(i, " ".join([*rng.choices(WORDS, k=20), common, *rng.choices(WORDS, k=i % 7)])) for i in range(90)]
+    rows += [(100 + i, rows[3][1]) for i in range(40)]
+    spread = []
+    crowded = repeated_passages._crowded_phrases
+    monkeypatch.setattr(repeated_passages, "_crowded_phrases", lambda *a: spread.append(crowded(*a)) or spread[-1])
+    found = repeated_passages.remove_repeats(documents(rows)).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == without_repeats(rows)
+    assert len(spread[0])
 
 
 def test_token_counts_and_packing_equal_the_library(odd, tokenizers):
