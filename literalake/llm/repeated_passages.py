@@ -33,9 +33,9 @@ from literalake.llm.tables import release_shuffles, run_starts, stored, text_or_
 LENGTH, GRAM = 50, 20
 #: Bytes of a text that are ranked at once; longer texts are taken piece by piece.
 BLOCK = 1 << 20
-#: Phrases found ``CROWD`` times among some ``SAMPLE`` documents are spread over tasks, the ``PHRASES`` most frequent
-#: at most. This decides where positions are compared, not whether.
-SAMPLE, CROWD, PHRASES, SHARES = 5_000, 20, 10_000, 64
+#: Phrases found ``CROWD`` times among some ``SAMPLE`` documents (one in fifty) are spread over tasks, the ``PHRASES``
+#: most frequent at most. This decides where positions are compared, not whether.
+SAMPLE, CROWD, PHRASES, SHARES = 5_000, 100, 10_000, 32
 #: A place is the first byte of its first window, whether its phrase is crowded, and the number of windows less one.
 _FIRST, _CROWDED, _COUNT = 20, 1 << 19, (1 << 19) - 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +64,7 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _positions(length: int, crowded: np.ndarray):
-    """The ranked positions of every text; ``crowded`` holds the ranks of phrases to spread, in order."""
+    """The ranked positions of every text; ``crowded`` holds the ranks of phrases to spread, in order, and is never empty."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +73,7 @@ def _positions(length: int, crowded: np.ndarray):
                 whole = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
                 for at in range(0, max(0, len(whole) - length + 1), BLOCK):
                     gram, around, first, count = _anchors(whole[at : at + BLOCK + length - 1], length)
-                    crowd = np.isin(gram, crowded)
+                    crowd = crowded[np.searchsorted(crowded[:-1], gram)] == gram
                     place = ((first + at) << _FIRST) | (crowd * _CROWDED) | (count - 1)
                     ranks = [pa.array(v.view(np.int64)) for v in (np.where(crowd, gram + share, gram), around)]
                     yield pa.RecordBatch.from_arrays([*ranks, pa.repeat(doc, len(gram)), pa.repeat(key, len(gram)), pa.array(place)], ["gram", "around", "id", "key", "place"])
@@ -232,9 +232,9 @@ _POSITION = "gram long, around long, id long, key long, place long"
 def _crowded_phrases(texts: DataFrame, length: int) -> np.ndarray:
     """Ranks of the phrases that many documents of a sample share."""
     sample = texts.sample(min(1.0, SAMPLE / max(1, texts.count())), seed=1)
-    counts = sample.mapInArrow(_positions(length, np.array([], np.uint64)), _POSITION).groupBy("gram").count()
+    counts = sample.mapInArrow(_positions(length, np.zeros(1, np.uint64)), _POSITION).groupBy("gram").count()
     often = counts.where(F.col("count") >= CROWD).orderBy(F.desc("count"), "gram").limit(PHRASES)
-    return np.sort(np.array([r.gram for r in often.collect()], np.int64).view(np.uint64))
+    return np.sort(np.array([0, *(r.gram for r in often.collect())], np.int64).view(np.uint64))
 
 
 def _judged_positions(texts: DataFrame, length: int) -> DataFrame:
@@ -256,6 +256,7 @@ def _repeated_windows(unsure: DataFrame, length: int) -> DataFrame:
     sure, first = F.when(F.col("rank").isNull(), F.col("start")), F.when(F.col("rank").isNotNull(), F.struct("rank", "start"))
     found = judged(unsure.mapInArrow(_windows(length), "rank long, id long, key long, spot long"))
     found = stored(found.groupBy("id", "key").agg(F.collect_list(sure).alias("starts"), F.collect_list(first).alias("first")), "windows")
+    release_shuffles(found)
     firsts = found.select("id", "key", F.inline("first")).select("rank", "id", "key", (F.col("start") * 2).alias("spot"))
     met = judged(firsts).groupBy("id", "key").agg(F.collect_list("start").alias("starts"))
     both = found.select("id", "key", "starts").unionByName(met)

@@ -102,10 +102,11 @@ def test_a_passage_of_most_documents_is_spread_over_tasks(documents, monkeypatch
     rows += [(100 + i, rows[3][1]) for i in range(40)]
     spread = []
     crowded = repeated_passages._crowded_phrases
+    monkeypatch.setattr(repeated_passages, "CROWD", 40)
     monkeypatch.setattr(repeated_passages, "_crowded_phrases", lambda *a: spread.append(crowded(*a)) or spread[-1])
     found = repeated_passages.remove_repeats(documents(rows)).collect()
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == without_repeats(rows)
-    assert len(spread[0])
+    assert len(spread[0]) > 1
 
 
 def test_token_counts_and_packing_equal_the_library(odd, tokenizers):
