@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from literalake.llm.stretches import StretchHashes
-from literalake.llm.tables import release_shuffles, run_starts, stored, text_or_empty
+from literalake.llm.tables import run_starts, short_lived_shuffles, stored, text_or_empty
 
 LENGTH, GRAM = 50, 20
 #: Bytes of a text that are ranked at once; longer texts are taken piece by piece.
@@ -209,10 +209,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     columns are ignored.
     """
     texts = _keyed(docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")))
-    places = _judged_positions(texts, length)
-    release_shuffles(places)
-    starts = _repeated_windows(texts.join(places.where(F.size("open") > 0).select("id", "key", "open"), ["id", "key"]), length)
-    release_shuffles(starts)
+    with short_lived_shuffles(docs.sparkSession):
+        places = _judged_positions(texts, length)
+        starts = _repeated_windows(texts.join(places.where(F.size("open") > 0).select("id", "key", "open"), ["id", "key"]), length)
     repeats = places.select("id", "key", "places").join(starts, ["id", "key"], "left")
     found = texts.join(repeats, ["id", "key"], "left").select("id", "text", "places", "starts")
     kept = found.mapInArrow(_kept(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
@@ -221,9 +220,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _keyed(texts: DataFrame) -> DataFrame:
     """The texts with a ``key`` that tells different texts of one id apart; it is 0 where an id has one row."""
-    shared = texts.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("id IS NOT NULL AND rows > 1")
+    shared = stored(texts.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("id IS NOT NULL AND rows > 1"), "shared_ids")
+    if shared.isEmpty():
+        return texts.select("id", F.lit(0).cast("long").alias("key"), "text")
     key = F.when(F.col("rows").isNotNull(), F.xxhash64("text")).otherwise(F.lit(0)).alias("key")
-    return texts.join(stored(shared, "shared_ids"), "id", "left").select("id", key, "text")
+    return texts.join(shared, "id", "left").select("id", key, "text")
 
 
 _POSITION = "gram long, around long, id long, key long, place long"
@@ -256,7 +257,6 @@ def _repeated_windows(unsure: DataFrame, length: int) -> DataFrame:
     sure, first = F.when(F.col("rank").isNull(), F.col("start")), F.when(F.col("rank").isNotNull(), F.struct("rank", "start"))
     found = judged(unsure.mapInArrow(_windows(length), "rank long, id long, key long, spot long"))
     found = stored(found.groupBy("id", "key").agg(F.collect_list(sure).alias("starts"), F.collect_list(first).alias("first")), "windows")
-    release_shuffles(found)
     firsts = found.select("id", "key", F.inline("first")).select("rank", "id", "key", (F.col("start") * 2).alias("spot"))
     met = judged(firsts).groupBy("id", "key").agg(F.collect_list("start").alias("starts"))
     both = found.select("id", "key", "starts").unionByName(met)
