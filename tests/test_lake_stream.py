@@ -230,6 +230,17 @@ def test_dedup_pre_reduces_before_the_shuffle(spark):
     assert {r.k: r.v for r in out.collect()}["hot"] == 297
 
 
+def test_dedup_deals_rows_out_before_it_sorts_them(spark):
+    from literalake.operators import latest_per_key
+
+    df = spark.range(1000).selectExpr("concat('k', id % 500) k", "id v", "timestamp'2025-01-01' _ingested_at", "'r1' _run_id").coalesce(1)
+    out = latest_per_key(df, ["k"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # From the source upwards: no sort may stand below the shuffle that bounds its size.
+    assert plan.rindex("Sort [") < plan.rindex("REBALANCE_PARTITIONS_BY_COL")
+    assert sorted(r.v for r in out.collect()) == list(range(500, 1000))
+
+
 def test_fail_mode_stream_lands_files_before_the_bad_one(spark):
     run = RunFolder.create(spark, "fail-files")
     inbox = run.path("inbox")
