@@ -241,6 +241,17 @@ def test_dedup_deals_rows_out_before_it_sorts_them(spark):
     assert sorted(r.v for r in out.collect()) == list(range(500, 1000))
 
 
+def test_event_lines_of_one_file_are_dealt_out_before_the_parse(spark):
+    from literalake.streaming.events import quarantine
+
+    # Lines made up for the test.
+    lines = spark.range(10).selectExpr("timestamp'2025-01-01' received_at", "concat('not json ', id) line").coalesce(1)
+    judged = quarantine(lines)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Generate") < plan.rindex("REBALANCE_PARTITIONS_BY_COL")
+    assert {(r.reason, r.line) for r in judged.collect()} == {("malformed", f"not json {i}") for i in range(10)}
+
+
 def test_fail_mode_stream_lands_files_before_the_bad_one(spark):
     run = RunFolder.create(spark, "fail-files")
     inbox = run.path("inbox")
