@@ -90,7 +90,7 @@ def quarantine_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str, s
     try:
         valid = judged.where(F.col("reason").isNull()).select(*LANDED_COLUMNS)
         valid, vobs = _count_observed(valid, f"valid_{batch_id}_{id(stats)}")
-        (valid.write.mode("overwrite").partitionBy("event_date", "ano").option("compression", "zstd")
+        (valid.hint("rebalance", "event_date", "ano").write.mode("overwrite").partitionBy("event_date", "ano").option("compression", "zstd")
          .parquet(f"{sink}/batch_id={batch_id}"))
         bad = judged.where(F.col("reason").isNotNull()).select("received_at", "inbox_file", "line", "reason")
         bad, robs = _count_observed(bad, f"rejected_{batch_id}_{id(stats)}")
