@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from literalake.llm.tables import text_or_empty
 CHUNK = 1 << 16
 SPACE = "▁"
 _REMEMBERED = 200_000
+#: Texts that a task holds as Python objects at a time.
+_HELD = 64
 _START = (-1, 0)
 
 
@@ -148,13 +151,18 @@ def scan(c: Codec, text: str, chunk: int = CHUNK) -> list[list[int]]:
 def _chunks(frames: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
     """Long texts in chunks whose borders stand at cuts; a chunk without any is as long as its stretch."""
     for frame in frames:
-        rows = []
         for row, key, text in zip(frame.row, frame.id, frame.text):
             text = SPACE + text.replace(" ", SPACE)
             cuts = codec(model).cuts(text)
             borders = np.unique(cuts[np.minimum(np.searchsorted(cuts, np.arange(0, len(text) + CHUNK, CHUNK)), len(cuts) - 1)]).tolist()
-            rows += [(row, key, k, text[a:b]) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
-        yield pd.DataFrame(rows, columns=["row", "id", "chunk", "text"])
+            rows = [(row, key, k, text[a:b]) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
+            yield pd.DataFrame(rows, columns=["row", "id", "chunk", "text"])
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: texts and ids take many times more room as Python objects than in a batch."""
+    for batch in batches:
+        yield from (batch.slice(k, _HELD) for k in range(0, batch.num_rows, _HELD))
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,14 +179,15 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     long = rows.where(F.char_length("text") >= CHUNK).withColumn("row", -1 - F.col("row"))
     long = long.mapInPandas(lambda frames: _chunks(frames, model), f"row long, id {kind}, chunk int, text string")
 
-    def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(model)
-        for frame in frames:
-            ids = [c.encode(t) if len(t) <= CHUNK or len(c.cuts(t)) > 2 else [i for part in scan(c, t) for i in part] for t in frame.text]
-            yield frame[["row", "id", "chunk"]].assign(ids=ids)
+        for batch in _few(batches):
+            texts = batch.column("text").to_pylist()
+            ids = [c.encode(t) if len(t) <= CHUNK or len(c.cuts(t)) > 2 else [i for part in scan(c, t) for i in part] for t in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.list_(pa.int32()))], ["row", "id", "chunk", "ids"])
 
     schema = f"row long, id {kind}, chunk int, ids array<int>"
-    both = short.mapInPandas(encoded, schema).unionByName(long.repartition("row", "chunk").mapInPandas(encoded, schema))
+    both = short.mapInArrow(encoded, schema).unionByName(long.repartition("row", "chunk").mapInArrow(encoded, schema))
     return both.withColumnRenamed("id", id_col)
 
 
@@ -188,15 +197,16 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFram
     A text comes back as it was, but that the sign U+2581 has become a blank.
     """
 
-    def decoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = codec(model).library
         known = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.encode() for i, p in enumerate(map(library.id_to_piece, range(len(library))))]
-        for frame in frames:
-            text = [b"".join([known[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ") for ids in frame.ids]
-            yield frame[["row", "id", "chunk"]].assign(n=frame.ids.map(len), text=text)
+        for batch in _few(batches):
+            found = batch.column("ids").to_pylist()
+            text = [b"".join([known[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ") for ids in found]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "id", "chunk")), pa.array(map(len, found), pa.int64()), pa.array(text, pa.string())], ["row", "id", "chunk", "n", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
-    parts = encoded.withColumnRenamed(id_col, "id").mapInPandas(decoded, f"row long, id {kind}, chunk int, n long, text string")
+    parts = encoded.withColumnRenamed(id_col, "id").mapInArrow(decoded, f"row long, id {kind}, chunk int, n long, text string")
     whole = parts.groupBy("row", "id").agg(F.array_sort(F.collect_list(F.struct("chunk", "text"))).alias("parts"), F.sum("n").alias("n_tokens"))
     text = F.array_join(F.transform("parts", lambda p: p["text"]), "")
     return whole.select(F.col("id").alias(id_col), "n_tokens", F.substring(text, 2, 2**31 - 1).alias("text"))

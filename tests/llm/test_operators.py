@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -210,6 +211,13 @@ def test_main_text_drops_furniture_and_repeated_branches(spark):
     assert found[3] == "A & 3 Text of 3 More3" and found[20] == "" and found[21] == "one two"
 
 
+def test_sentence_pieces_holds_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"row": list(range(1000))})
+    parts = list(sentence_pieces._few(iter([batch, batch])))
+    assert max(p.num_rows for p in parts) <= 64
+    assert [r for p in parts for r in p.column("row").to_pylist()] == 2 * list(range(1000))
+
+
 def test_sentence_pieces_of_repeated_and_missing_ids_stay_apart(documents, tokenizers):
     model = (tokenizers / "piece_bpe_32k.model").read_bytes()
     rows = [(5, "one"), (5, "two words"), (None, "three"), (None, "four"), (6, "the cat, " * 8_000), (6, "the dog, " * 8_000)]
