@@ -22,6 +22,7 @@ from literalake.sources.lake import (
     type_landed,
     validate_run_id,
 )
+from literalake.streaming import events as E
 from literalake.streaming import monitors as M
 from literalake.streaming.ingest import InvalidBatchError, done_files, ingest_events, line_stream, read_fail_mode_landing
 
@@ -252,6 +253,11 @@ def test_event_lines_of_one_file_are_dealt_out_before_the_parse(spark):
     assert {(r.reason, r.line) for r in judged.collect()} == {("malformed", f"not json {i}") for i in range(10)}
 
 
+def test_lines_are_searched_only_for_numbers_that_need_it(spark):
+    # An expression that stands twice is worked out for every row, whatever its kind.
+    assert str(E._as_written("proficiencia", F.col("line"))).count("regexp_extract") == 1
+
+
 def test_fail_mode_stream_lands_files_before_the_bad_one(spark):
     run = RunFolder.create(spark, "fail-files")
     inbox = run.path("inbox")
